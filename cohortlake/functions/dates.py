@@ -15,7 +15,7 @@ DAYS_PER_MONTH = 30.44
 def parse_month(c) -> Column:
     """First day of the month of 'MM/YYYY' or 'M/YYYY' text; anything else is null."""
     c = col_of(c)
-    return F.when(F.regexp_like(c, F.lit(MONTH_PATTERN)), F.try_to_date(c, F.lit("M/yyyy")))
+    return F.when(F.regexp_like(c, F.lit(MONTH_PATTERN)), F.try_to_date(c, "M/yyyy"))
 
 
 def is_bad_month(c) -> Column:

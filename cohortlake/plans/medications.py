@@ -177,7 +177,7 @@ f AS (SELECT c.*, coalesce(c.cmindc,
         m.code)::BIGINT AS code
       FROM concomitant_meds c LEFT JOIN m ON c.cmindc IS NULL AND {_norm('c.cmindc_text')} = m.text)
 SELECT rec_id, patno, event_id, cmtrt, {month_sql('startdt')} AS startdt, {month_sql('stopdt')} AS stopdt,
-  code AS cmindc, coalesce(l.label, 'UNKNOWN') AS cmindc_text
+  f.code AS cmindc, coalesce(l.label, 'UNKNOWN') AS cmindc_text
 FROM f LEFT JOIN indication_codes l ON f.code = l.code
 """
 
