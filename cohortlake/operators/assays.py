@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import col_of, to_text
-from .columns import name_token, strip_prefix
+from ..functions.text import col_of, strip_ws, to_text
+from .columns import name_token, normalize_keys, strip_prefix
 from .reshape import harmonize_case, keep_first, pivot_metrics, qualify_by_unit
 
 
@@ -134,6 +134,61 @@ def panel_features(
     return pivot_metrics(keyed, ["source", "patno", "event_id"], F.col("__feature"), metrics, [file_col, row_col])
 
 
+# Read-count metrics of panel exports that report raw counts next to NPX values.
+COUNT_METRICS = ("count", "incub", "amp", "ext")
+
+
+def panel_and_count_features(
+    npx: DataFrame,
+    counts: DataFrame,
+    projects=None,
+    tissue_token: int | None = 4,
+    file_col: str = "src_file",
+    row_col: str = "src_row",
+    strip: str = "SUBJ-",
+) -> DataFrame:
+    """Long feature values of a project exported as NPX files and read-count files.
+
+    Each kind is pivoted on its own metrics, then the two long results are
+    stacked: in wide form that is the outer join of both matrices on the key,
+    and a feature only one kind reports gets only that kind's metric columns.
+    Output as :func:`panel_features`.
+    """
+    values = panel_features(npx, projects, tissue_token, NPX_METRICS, file_col, row_col, strip)
+    raw = panel_features(counts, projects, tissue_token, COUNT_METRICS, file_col, row_col, strip)
+    return values.unionByName(raw)
+
+
+# Result metrics of the blood chemistry and haematology export: result, low and high end of range.
+LAB_METRICS = ("lsires", "lsilorng", "lsihirng")
+
+
+def lab_test_features(
+    df: DataFrame,
+    code: str = "ltstcode",
+    name: str = "ltstname",
+    metrics=LAB_METRICS,
+    feature_prefix: str = "BCH",
+    order=("src_file", "src_row"),
+    subject: str = "patno",
+    visit: str = "event_id",
+    strip: str = "SUBJ-",
+) -> DataFrame:
+    """Long metric values of a clinical-laboratory export: per (subject, visit)
+    and feature ``<prefix>_<code>_<name>_<METRIC>``, the first non-null value
+    of each metric in file order. Code and name are stripped and spaces in
+    the name become ``_``; values stay text (results such as 'Negative').
+
+    Output: patno, event_id, feature, value.
+    """
+    keyed = normalize_keys(df, subject, visit, strip)
+    feature = F.concat_ws(
+        "_", F.lit(feature_prefix), strip_ws(code), F.regexp_replace(strip_ws(name), " ", "_")
+    )
+    long = pivot_metrics(keyed, [subject, visit], feature, metrics, list(order), value_type="string")
+    return long.select(_q(subject).alias("patno"), _q(visit).alias("event_id"), "feature", "value")
+
+
 def as_text_values(long: DataFrame) -> DataFrame:
     """The value column rendered as text (integers without '.0', NaN as null)."""
     return long.withColumn("value", to_text("value", long.schema["value"].dataType))

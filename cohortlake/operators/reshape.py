@@ -84,18 +84,19 @@ def first_non_null(value: str, order) -> Column:
     return F.min(F.when(v.isNotNull(), s))["__v"]
 
 
-def pivot_metrics(df: DataFrame, keys, feature: Column, metrics, order) -> DataFrame:
+def pivot_metrics(df: DataFrame, keys, feature: Column, metrics, order, value_type: str = "double") -> DataFrame:
     """Long per-feature metric values: for each key, feature and metric, the first
     non-null value in ``order`` (so metrics of one feature may come from
     different rows); a feature whose values are all null keeps a null row.
 
     One aggregation per (key, feature) computes all metrics at once, so the
     shuffle carries each input row once; the metrics are stacked afterwards.
-    Output: keys, ``feature`` (``<feature>_<METRIC>``), ``value`` double.
+    Output: keys, ``feature`` (``<feature>_<METRIC>``), ``value`` of
+    ``value_type`` (text that is not a number becomes null for "double").
     """
     keys, metrics = list(keys), list(metrics)
     grouped = df.groupBy(*[_q(k) for k in keys], feature.alias("__feature")).agg(
-        *[first_non_null(m, order).cast("double").alias(m) for m in metrics]
+        *[first_non_null(m, order).try_cast(value_type).alias(m) for m in metrics]
     )
     stacked = F.explode(
         F.array(*[F.struct(F.lit(m.upper()).alias("metric"), _q(m).alias("value")) for m in metrics])

@@ -14,7 +14,9 @@ from ..functions.text import is_blank
 from ..operators.assays import (
     as_text_values,
     export_source,
+    lab_test_features,
     longest_prefix,
+    panel_and_count_features,
     panel_features,
     single_value_features,
 )
@@ -270,6 +272,27 @@ g AS (SELECT patno, event_id, f, {firsts} FROM k GROUP BY patno, event_id, f)
 NPX_PANELS_SQL = _npx_sql(9000)
 
 
+def blood_chemistry(results: DataFrame) -> DataFrame:
+    """Blood chemistry and haematology results (columns patno, event_id,
+    ltstcode, ltstname, lsires, lsilorng, lsihirng, src_file, src_row) as
+    per-visit values of ``BCH_<code>_<name>_<METRIC>`` features."""
+    return lab_test_features(results)
+
+
+def olink_panel(export: DataFrame, project: int | None = None) -> DataFrame:
+    """A panel export whose headers use the aliases ``clinical_event`` and
+    ``missing_freq`` and whose file names carry no tissue token, as per-visit
+    values of ``<project>_<uniprot>_<assay>_<METRIC>`` features."""
+    keyed = normalize_keys(export)
+    return panel_features(keyed, None if project is None else [project], tissue_token=None).drop("source")
+
+
+def npx_with_counts(npx: DataFrame, counts: DataFrame, project: int = 196) -> DataFrame:
+    """One project's NPX metrics and raw read counts (COUNT, INCUB, AMP, EXT)
+    as one long feature matrix, the outer join of both on subject visit."""
+    return panel_and_count_features(npx, counts, [project]).drop("source")
+
+
 def pick_sources(include=None, exclude=None) -> list[str]:
     """Source names in load order: ``include`` when given, else all but ``exclude``."""
     if include:
