@@ -29,11 +29,39 @@ def is_blank(c) -> Column:
     return c.isNull() | F.regexp_like(c, F.lit(r"^\s*$"))
 
 
+def _plain_decimal(c: Column, scale: int) -> Column:
+    """Decimal digits of a double without exponent and without trailing zeros
+    (keeping one digit after the point)."""
+    digits = F.regexp_replace(c.try_cast(f"decimal(38,{scale})").cast("string"), "0+$", "")
+    return F.regexp_replace(digits, r"\.$", ".0")
+
+
+def double_text(c) -> Column:
+    """A double in shortest round-trip form: plain decimals from 1e-4 up to 1e16
+    (47.4, 0.0005, 10000000.0), otherwise a mantissa with a signed two-digit
+    exponent (1.5e-10, 1e+20); NaN is null."""
+    c = col_of(c)
+    spark_text = c.cast("string")
+    size = F.abs(c)
+    parts = r"^(-?[0-9.]+)E(-?)([0-9]+)$"
+    mantissa = F.regexp_replace(F.regexp_extract(spark_text, parts, 1), r"\.0$", "")
+    sign = F.when(F.regexp_extract(spark_text, parts, 2) == "-", F.lit("-")).otherwise(F.lit("+"))
+    exponent = F.lpad(F.regexp_extract(spark_text, parts, 3), 2, "0")
+    scientific = F.concat(mantissa, F.lit("e"), sign, exponent)
+    return (
+        F.when(F.isnan(c), F.lit(None).cast("string"))
+        .when(~spark_text.contains("E"), spark_text)
+        .when((size >= 1e-4) & (size < 1e-3), _plain_decimal(c, 37))
+        .when((size >= 1e7) & (size < 1e16), _plain_decimal(c, 10))
+        .otherwise(scientific)
+    )
+
+
 def to_text(c, dtype: DataType | None = None) -> Column:
     """Render a value as text: integers without '.0', doubles in shortest form, NaN as null."""
     c = col_of(c)
     if isinstance(dtype, (DoubleType, FloatType)):
-        return F.when(F.isnan(c), F.lit(None)).otherwise(c.cast("string"))
+        return double_text(c)
     return c.cast("string")
 
 

@@ -74,10 +74,13 @@ def daily_mg(strength: str = "leddstrmg", per_dose: str = "leddose", per_day: st
     return _q(strength) * _q(per_dose) * _q(per_day)
 
 
-def dose_rule_columns(name: str = "ledtrt", route: str = "leddosstr", rules=LEDD_RULES) -> dict[str, Column]:
-    """rule, ledd_value and ledd_factor that the ordered name rules give."""
-    rule = ledd_rule(name, route, rules)
-    return {"rule": rule, "ledd_value": ledd_value(rule, daily_mg(), rules), "ledd_factor": ledd_factor(rule, rules)}
+def with_dose_rule(df: DataFrame, name: str = "ledtrt", route: str = "leddosstr", rules=LEDD_RULES) -> DataFrame:
+    """Add ``rule`` (first matching name rule), then ``ledd_value`` and
+    ``ledd_factor`` that rule gives; the rule chain is evaluated once per row."""
+    ruled = df.withColumn("rule", ledd_rule(name, route, rules))
+    return ruled.withColumns(
+        {"ledd_value": ledd_value("rule", daily_mg(), rules), "ledd_factor": ledd_factor("rule", rules)}
+    )
 
 
 def equivalent_dose(df: DataFrame, dose: str = "ledd", name: str = "ledtrt", route: str = "leddosstr", rules=LEDD_RULES) -> DataFrame:
@@ -85,20 +88,21 @@ def equivalent_dose(df: DataFrame, dose: str = "ledd", name: str = "ledtrt", rou
 
     A recorded dose is kept: a number goes to ``ledd_value``, 'LD x f' to
     ``ledd_factor``. A missing dose is filled from the first matching name rule,
-    whose number is kept in ``rule``.
+    whose number is kept in ``rule``. The rule chain is evaluated once per row
+    (its own projection) and the value and factor are read from its result.
     """
     d = _q(dose)
     given = d.isNotNull()
-    derived = dose_rule_columns(name, route, rules)
+    ruled = df.withColumn("rule", F.when(given, F.lit(None).cast("bigint")).otherwise(ledd_rule(name, route, rules)))
     factor_text = F.regexp_extract(d, LD_FACTOR_PATTERN, 1)
     recorded_factor = F.when(factor_text != "", factor_text.try_cast("double"))
-    return df.withColumns(
+    out = ruled.withColumns(
         {
-            "ledd_value": F.when(given, number_of(d)).otherwise(derived["ledd_value"]),
-            "ledd_factor": F.when(given, recorded_factor).otherwise(derived["ledd_factor"]),
-            "rule": F.when(given, F.lit(None).cast("bigint")).otherwise(derived["rule"]),
+            "ledd_value": F.when(given, number_of(d)).otherwise(ledd_value("rule", daily_mg(), rules)),
+            "ledd_factor": F.when(given, recorded_factor).otherwise(ledd_factor("rule", rules)),
         }
     )
+    return out.select(*[c for c in out.columns if c != "rule"], "rule")
 
 
 def clean_ledd(df: DataFrame, excluded=ANTICHOLINERGIC_TERMS, dates=("startdt", "stopdt")) -> DataFrame:

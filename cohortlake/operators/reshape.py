@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def _q(name: str) -> Column:
@@ -78,8 +79,17 @@ def keep_first(df: DataFrame, keys, order, values) -> DataFrame:
 
 
 def first_non_null(value: str, order) -> Column:
-    """Aggregate: the value of ``value`` on the first row (by ``order``) where it is not null."""
+    """Aggregate: the value of ``value`` on the first row (by ``order``) where it is not null.
+
+    With a single numeric order column this is ``min_by``, whose buffer is two
+    fixed-width fields for numeric values, so Spark runs it as a hash
+    aggregate; otherwise the minimum of an (order, value) struct, a sort
+    aggregate.
+    """
     v = _q(value)
+    order = list(order)
+    if len(order) == 1:
+        return F.min_by(v, F.when(v.isNotNull(), _q(order[0])))
     s = F.struct(*[_q(o).alias(f"__o{i}") for i, o in enumerate(order)], v.alias("__v"))
     return F.min(F.when(v.isNotNull(), s))["__v"]
 
@@ -114,17 +124,21 @@ def expand_wide(long: DataFrame, keys, feature: str = "feature", value: str = "v
     key with one column per feature name (sorted), null where absent.
 
     The feature names are the only thing collected. Each key's entries are
-    gathered into a map (bounded by the number of features, not by rows)
-    and the columns are read from it in one projection.
+    gathered into a map (bounded by the number of features, not by rows), the
+    map is written as a JSON object and parsed into a struct with one field
+    per feature: the parser places each entry by a hashed field lookup, so a
+    row costs time linear in its entries however many features there are.
     """
     keys = list(keys)
     if features is None:
         features = [r[0] for r in long.select(_q(feature)).distinct().where(_q(feature).isNotNull()).collect()]
         features = sorted(features)
+    schema = StructType([StructField(f, long.schema[value].dataType) for f in features])
     maps = long.where(_q(feature).isNotNull()).groupBy(*[_q(k) for k in keys]).agg(
         F.map_from_entries(F.collect_list(F.struct(_q(feature), _q(value)))).alias("__m")
     )
-    return maps.select(*[_q(k) for k in keys], *[F.col("__m")[f].alias(f) for f in features])
+    parsed = maps.select(*[_q(k) for k in keys], F.from_json(F.to_json("__m"), schema).alias("__w"))
+    return parsed.select(*[_q(k) for k in keys], *[F.col("__w")[f].alias(f) for f in features])
 
 
 def presence_matrix(df: DataFrame, subject: str, category: Column, categories=None) -> DataFrame:

@@ -300,6 +300,21 @@ def pick_sources(include=None, exclude=None) -> list[str]:
     return [s for s in SOURCE_ORDER if s not in set(exclude or ())]
 
 
+def _single_value_long(spark: SparkSession, root: str, picked) -> DataFrame | None:
+    singles = {s: source_spec(SINGLE_VALUE_SOURCES[s]) for s in picked if s in SINGLE_VALUE_SOURCES}
+    if not singles:
+        return None
+    sv = single_value_features(_assays(spark, root), singles, SINGLE_VALUE_PREFIXES)
+    return sv.select("source", "patno", "event_id", "feature", "value")
+
+
+def _panel_long(spark: SparkSession, root: str, picked) -> DataFrame | None:
+    projects = [PANEL_SOURCES[s] for s in picked if s in PANEL_SOURCES]
+    if not projects:
+        return None
+    return as_text_values(panel_features(_panels(spark, root), projects))
+
+
 def biospecimen_long(spark: SparkSession, root: str, include=None, exclude=None) -> DataFrame:
     """Long features of the picked sources: source, patno, event_id, feature, value (text).
 
@@ -308,24 +323,35 @@ def biospecimen_long(spark: SparkSession, root: str, include=None, exclude=None)
     never read.
     """
     picked = pick_sources(include, exclude)
-    parts = []
-    singles = {s: source_spec(SINGLE_VALUE_SOURCES[s]) for s in picked if s in SINGLE_VALUE_SOURCES}
-    if singles:
-        sv = single_value_features(_assays(spark, root), singles, SINGLE_VALUE_PREFIXES)
-        parts.append(sv.select("source", "patno", "event_id", "feature", "value"))
-    projects = [PANEL_SOURCES[s] for s in picked if s in PANEL_SOURCES]
-    if projects:
-        parts.append(as_text_values(panel_features(_panels(spark, root), projects)))
+    parts = [p for p in (_single_value_long(spark, root, picked), _panel_long(spark, root, picked)) if p is not None]
     return reduce(DataFrame.unionByName, parts)
 
 
+def _cells(long: DataFrame) -> DataFrame:
+    return long.select("patno", "event_id", F.concat_ws("_", "source", "feature").alias("column"), "value")
+
+
 def merge_biospecimen_sources(spark: SparkSession, root: str, include=None, exclude=None) -> DataFrame:
     """The study matrix in long form: one row per (subject, visit, column) where
     column is ``<source>_<feature>`` and the value reconciles the source's
-    values for that key by the sorted-set rule."""
-    long = biospecimen_long(spark, root, include, exclude)
-    cells = long.select("patno", "event_id", F.concat_ws("_", "source", "feature").alias("column"), "value")
-    return cells.groupBy("patno", "event_id", "column").agg(sorted_distinct_text(F.col("value")).alias("value"))
+    values for that key by the sorted-set rule.
+
+    Panel features are already one value per (subject, visit, feature) - the
+    panel pivot is keyed on exactly that - so only the single-value part, whose
+    first rows are kept per sex and cohort too, is reconciled; the largest
+    table is shuffled once.
+    """
+    picked = pick_sources(include, exclude)
+    parts = []
+    singles = _single_value_long(spark, root, picked)
+    if singles is not None:
+        parts.append(
+            _cells(singles).groupBy("patno", "event_id", "column").agg(sorted_distinct_text(F.col("value")).alias("value"))
+        )
+    panels = _panel_long(spark, root, picked)
+    if panels is not None:
+        parts.append(_cells(panels))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def biospecimen_report(merged: DataFrame, long: DataFrame) -> tuple[DataFrame, DataFrame]:

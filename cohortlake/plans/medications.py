@@ -15,9 +15,9 @@ from ..operators.clean import (
     apply_code_map,
     build_code_map,
     clean_ledd,
-    dose_rule_columns,
     parse_month_dates,
     uncoded_texts,
+    with_dose_rule,
 )
 from ..operators.columns import exclude_terms, select_subjects
 from ..operators.reshape import presence_matrix
@@ -94,7 +94,7 @@ FROM k
 def ledd_dose_rules(spark: SparkSession, root: str) -> DataFrame:
     """The dose the ordered name rules give for each kept row without a recorded dose."""
     kept = exclude_terms(_ledd(spark, root), "ledtrt", ANTICHOLINERGIC_TERMS).where(F.col("ledd").isNull())
-    return kept.select("rec_id", *[c.alias(n) for n, c in dose_rule_columns().items()])
+    return with_dose_rule(kept).select("rec_id", "rule", "ledd_value", "ledd_factor")
 
 
 LEDD_DOSE_RULES_SQL = f"""
