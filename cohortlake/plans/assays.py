@@ -4,6 +4,7 @@ matrix keyed by subject visit."""
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,11 @@ from ..operators.assays import (
 )
 from ..operators.columns import name_matches, name_token, normalize_keys, select_features, strip_prefix
 from ..operators.reshape import expand_wide, harmonize_case, keep_first, qualify_by_unit
+from ..session import shared_dir
 from ..sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # File-name prefixes of the single-value laboratory exports.
 SINGLE_VALUE_PREFIXES = (
     "Project_151_pQTL_in_CSF",
@@ -141,11 +145,28 @@ SELECT src_file, src_row, CASE WHEN r IS NULL THEN 'ok' ELSE 'rejected' END AS s
 """
 
 
+STATUS_COLUMNS = ("src_file", "src_row", "status", "reason")
+
+
 def write_checked(df: DataFrame, accepted_path: str, quarantine_path: str, required=REQUIRED_FIELDS) -> None:
-    """Write the accepted rows unchanged and the rejected rows with their reason."""
+    """Write the accepted rows unchanged, and the rejected rows as (file, row,
+    status, reason) to the quarantine table."""
     checked = check_required(df, required)
     checked.where(F.col("status") == "ok").drop("status", "reason").write.mode("overwrite").parquet(accepted_path)
-    checked.where(F.col("status") == "rejected").write.mode("overwrite").parquet(quarantine_path)
+    checked.where(F.col("status") == "rejected").select(*STATUS_COLUMNS).write.mode("overwrite").parquet(quarantine_path)
+
+
+def checked_and_written(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate every single-value result row, write accepted rows to
+    ``<out>/accepted`` and rejected ones to ``<out>/quarantine``, and return
+    every row's status and reason as read back from the two tables."""
+    out = out or shared_dir(spark, "checked-results")
+    accepted, quarantine = f"{out}/accepted", f"{out}/quarantine"
+    write_checked(_assays(spark, root), accepted, quarantine)
+    ok = spark.read.parquet(accepted).select(
+        "src_file", "src_row", F.lit("ok").alias("status"), F.lit(None).cast("string").alias("reason")
+    )
+    return ok.unionByName(spark.read.parquet(quarantine))
 
 
 # --- keys and names ----------------------------------------------------------------------------
@@ -328,13 +349,13 @@ def biospecimen_long(spark: SparkSession, root: str, include=None, exclude=None)
 
 
 def _cells(long: DataFrame) -> DataFrame:
-    return long.select("patno", "event_id", F.concat_ws("_", "source", "feature").alias("column"), "value")
+    return long.select("source", "patno", "event_id", F.concat_ws("_", "source", "feature").alias("column"), "value")
 
 
-def merge_biospecimen_sources(spark: SparkSession, root: str, include=None, exclude=None) -> DataFrame:
-    """The study matrix in long form: one row per (subject, visit, column) where
-    column is ``<source>_<feature>`` and the value reconciles the source's
-    values for that key by the sorted-set rule.
+def matrix_by_source(spark: SparkSession, root: str, include=None, exclude=None) -> DataFrame:
+    """The study matrix in long form with its source: source, patno, event_id,
+    column (``<source>_<feature>``) and value, reconciled per (subject, visit,
+    column) by the sorted-set rule.
 
     Panel features are already one value per (subject, visit, feature) - the
     panel pivot is keyed on exactly that - so only the single-value part, whose
@@ -346,7 +367,9 @@ def merge_biospecimen_sources(spark: SparkSession, root: str, include=None, excl
     singles = _single_value_long(spark, root, picked)
     if singles is not None:
         parts.append(
-            _cells(singles).groupBy("patno", "event_id", "column").agg(sorted_distinct_text(F.col("value")).alias("value"))
+            _cells(singles)
+            .groupBy("source", "patno", "event_id", "column")
+            .agg(sorted_distinct_text(F.col("value")).alias("value"))
         )
     panels = _panel_long(spark, root, picked)
     if panels is not None:
@@ -354,22 +377,40 @@ def merge_biospecimen_sources(spark: SparkSession, root: str, include=None, excl
     return reduce(DataFrame.unionByName, parts)
 
 
-def biospecimen_report(merged: DataFrame, long: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Surplus rows per repeated (subject, visit, column) key of the merged matrix,
-    and rows per source of its input."""
-    surplus = merged.groupBy("patno", "event_id", "column").count().agg(
+def merge_biospecimen_sources(spark: SparkSession, root: str, include=None, exclude=None) -> DataFrame:
+    """The study matrix in long form: one row per (subject, visit, column)."""
+    return matrix_by_source(spark, root, include, exclude).drop("source")
+
+
+def biospecimen_report(written: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Surplus rows per repeated (subject, visit, column) key of a written
+    matrix, and rows and subject visits per source."""
+    surplus = written.groupBy("patno", "event_id", "column").count().agg(
         F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("surplus_rows")
     )
-    per_source = long.groupBy("source").agg(F.count(F.lit(1)).alias("n_rows"))
+    per_source = written.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("patno", "event_id").alias("n_keys")
+    )
     return surplus, per_source
 
 
 def write_biospecimen_matrix(spark: SparkSession, root: str, out: str, include=None, exclude=None) -> tuple[DataFrame, DataFrame]:
-    """Write the merged study matrix (Parquet, long form) and return its key
-    audit and rows per source, both computed from what was written."""
-    merged = merge_biospecimen_sources(spark, root, include, exclude)
-    merged.write.mode("overwrite").parquet(out)
-    return biospecimen_report(spark.read.parquet(out), biospecimen_long(spark, root, include, exclude))
+    """Write the merged study matrix (Parquet, long form, one folder per source)
+    and return its key audit and rows per source, computed from what was written."""
+    matrix_by_source(spark, root, include, exclude).write.mode("overwrite").partitionBy("source").parquet(out)
+    return biospecimen_report(spark.read.parquet(out))
+
+
+def merged_biospecimen_matrix(spark: SparkSession, root: str, include=None, exclude=None, out: str | None = None) -> DataFrame:
+    """Merge the picked sources, write the matrix under ``out`` (default a fresh
+    folder below the shared checkpoint location), log its key audit and rows
+    per source, and return the matrix as written."""
+    out = out or shared_dir(spark, "biospecimen-matrix")
+    surplus, per_source = write_biospecimen_matrix(spark, root, out, include, exclude)
+    log.info("surplus key rows: %s", surplus.first()["surplus_rows"])
+    for r in per_source.orderBy("source").collect():
+        log.info("source %s: %d rows, %d subject visits", r["source"], r["n_rows"], r["n_keys"])
+    return spark.read.parquet(out).select("patno", "event_id", "column", "value")
 
 
 def current_results_features(spark: SparkSession, root: str, prefix: str = "BIO_", contains: str | None = "APOE") -> DataFrame:

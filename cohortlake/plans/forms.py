@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..operators.reconcile import consolidate, merge_forms, merge_distinct
 from ..operators.columns import first_numeric, namespaced_names, resolve_suffixed, sanitized_names
 from ..operators.merge import join_suffixed, merge_suffixed, union_parts
-from ..sources.tables import read_table
+from ..sources.tables import read_table, save_table
 from .sqltext import pairwise, sorted_set, sorted_set_columns, text_of
 
 SUBJECT = "patno"
@@ -35,7 +35,12 @@ COGNITION_COLUMNS = [
 def subject_characteristics(spark: SparkSession, root: str) -> DataFrame:
     """The subject table reconciled to one row per participant; a subject listed
     twice with different values keeps both, e.g. 'Enrolled|Withdrew'."""
-    return consolidate(read_table(spark, root, "participants"), [SUBJECT])
+    return consolidate(read_table(spark, root, "participants", declared=True), [SUBJECT])
+
+
+def saved_subject_characteristics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """:func:`subject_characteristics`, written as a table and read back."""
+    return save_table(subject_characteristics(spark, root), "subject-characteristics", out)
 
 
 SUBJECT_CHARACTERISTICS_SQL = f"""
@@ -52,6 +57,11 @@ def motor_assessments(spark: SparkSession, root: str) -> DataFrame:
     return merge_forms([read_table(spark, root, "updrs_part1"), read_table(spark, root, "updrs_part2")], KEYS)
 
 
+def saved_motor_assessments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """:func:`motor_assessments`, written as a table and read back."""
+    return save_table(motor_assessments(spark, root), "motor-assessments", out)
+
+
 def _joined_forms_sql() -> str:
     shared = ",\n    ".join(
         pairwise(text_of(f"l.{c}"), text_of(f"r.{c}")) + f" AS {c}" for c in MOTOR_SHARED
@@ -80,6 +90,11 @@ def non_motor_assessments(spark: SparkSession, root: str) -> DataFrame:
     return consolidate(read_table(spark, root, "cognition_scores"), KEYS)
 
 
+def saved_non_motor_assessments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """:func:`non_motor_assessments`, written as a table and read back."""
+    return save_table(non_motor_assessments(spark, root), "non-motor-assessments", out)
+
+
 NON_MOTOR_ASSESSMENTS_SQL = f"""
 SELECT patno, event_id,
   {sorted_set_columns(COGNITION_COLUMNS)}

@@ -21,7 +21,7 @@ from ..operators.clean import (
 )
 from ..operators.columns import exclude_terms, select_subjects
 from ..operators.reshape import presence_matrix
-from ..sources.tables import read_table
+from ..sources.tables import read_table, save_table
 from .sqlrules import month_sql, rule_factor_sql, rule_sql, rule_value_sql, strip_sql
 
 DATES = ("startdt", "stopdt")
@@ -133,6 +133,12 @@ def build_indication_map(spark: SparkSession, root: str) -> DataFrame:
     return build_code_map(texts, read_table(spark, root, "indication_codes"), read_table(spark, root, "indication_lexicon"))
 
 
+def saved_indication_map(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """:func:`build_indication_map`, saved as a table (the code book the
+    concomitant-log cleaner reads) and read back."""
+    return save_table(build_indication_map(spark, root), "indication-map", out)
+
+
 def _norm(x: str) -> str:
     return f"lower({strip_sql(x)})"
 
@@ -158,13 +164,13 @@ def clean_concomitant_meds(spark: SparkSession, root: str, code_map: DataFrame |
     """Concomitant log with parsed dates, indication codes filled from text (or,
     without text, from the drug name) and the text rewritten as the code's label.
 
-    ``code_map`` is the saved result of :func:`build_indication_map`; when absent
-    it is derived from the same log.
+    ``code_map`` is a saved code book (:func:`saved_indication_map`); when
+    absent it is built from the same log and saved first.
     """
     meds = _conmeds(spark, root)
     codes = read_table(spark, root, "indication_codes")
     if code_map is None:
-        code_map = build_indication_map(spark, root)
+        code_map = saved_indication_map(spark, root)
     out = apply_code_map(parse_month_dates(meds, DATES), code_map, codes)
     return out.select("rec_id", "patno", "event_id", "cmtrt", *DATES, "cmindc", "cmindc_text")
 

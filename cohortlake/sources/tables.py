@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import shared_dir
+
 FORM_TABLES = ("updrs_part1", "updrs_part2", "cognition_scores", "vital_signs", "parkinsonism_features")
 LOG_TABLES = ("ledd_meds", "concomitant_meds")
 ASSAY_TABLES = ("assay_results", "npx_results")
@@ -20,9 +22,30 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Lazily read one export table from ``root``."""
-    return spark.read.parquet(table_path(root, name))
+# Declared schemas of tables read with a fixed layout rather than the file's own.
+TABLE_SCHEMAS = {
+    "participants": (
+        "patno string, cohort bigint, cohort_definition string, sex bigint, enroll_date string, "
+        "enroll_age double, enroll_status string, status_date string, orig_entry string, last_update string"
+    ),
+}
+
+
+def read_table(spark: SparkSession, root: str, name: str, declared: bool = False) -> DataFrame:
+    """Lazily read one export table from ``root``; with ``declared`` the table's
+    declared schema is imposed (a file whose columns do not fit it fails)."""
+    reader = spark.read.schema(TABLE_SCHEMAS[name]) if declared else spark.read
+    return reader.parquet(table_path(root, name))
+
+
+def save_table(df: DataFrame, name: str, out: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to ``out`` (default: a fresh folder below the
+    shared checkpoint location) and return the table as written, so later
+    steps read the stored result instead of recomputing its lineage."""
+    spark = df.sparkSession
+    path = out or shared_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ where it stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -78,5 +78,4 @@ def start_reconciliation(cells: DataFrame, output: str, checkpoint: str, availab
 def current_cells(spark: SparkSession, output: str) -> DataFrame:
     """The latest version of every cell written by :func:`start_reconciliation`."""
     written = spark.read.parquet(output)
-    latest = F.max("batch_id").over(Window.partitionBy("patno", "event_id", "feature"))
-    return written.withColumn("__latest", latest).where(F.col("batch_id") == F.col("__latest")).drop("__latest", "batch_id")
+    return written.groupBy("patno", "event_id", "feature").agg(F.max_by("value", "batch_id").alias("value"))
