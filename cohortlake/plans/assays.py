@@ -24,6 +24,7 @@ from ..operators.assays import (
 from ..operators.columns import name_matches, name_token, normalize_keys, select_features, strip_prefix
 from ..operators.reshape import expand_wide, harmonize_case, keep_first, qualify_by_unit
 from ..session import shared_dir
+from ..sources.exports import apply_types, scan_by_prefix
 from ..sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -246,6 +247,26 @@ def single_value_assays(spark: SparkSession, root: str, source: str = "Project_1
     return long.drop("source")
 
 
+def single_value_assays_from_csv(
+    spark: SparkSession,
+    root: str,
+    prefix: str = "Project_151_pQTL_in_CSF",
+    contains: str | None = None,
+    not_contains: str | None = "Batch_Corrected",
+) -> DataFrame:
+    """Feature matrix of one single-value source read from its CSV export files
+    below ``root`` (files, or folders written by Spark, named
+    ``<prefix>_<k>of<n>_<date>.csv``). Header names are matched without case,
+    sex and cohort are typed from their text, and "first row" follows the
+    files' own order, so the result equals :func:`single_value_assays` on the
+    same rows."""
+    raw = scan_by_prefix(spark, root, prefix, contains, not_contains)
+    named = raw.toDF(*[c if c.startswith("_") else c.strip().lower() for c in raw.columns])
+    typed = apply_types(named, ["sex", "cohort"])
+    long = single_value_features(typed, {prefix: source_spec([prefix])}, [prefix], file_col="_file", row_col="_ord")
+    return long.drop("source")
+
+
 def _single_value_sql(prefix: str, feature_prefix: str, harmonize: bool = True) -> str:
     cased = (
         f"""m AS (SELECT upper(testname) AS u FROM (SELECT DISTINCT testname FROM s) GROUP BY 1 HAVING count(*) > 1),
