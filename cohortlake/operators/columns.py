@@ -150,8 +150,9 @@ def select_features(df: DataFrame, feature: str = "feature", prefix: str | None
     """Keep long-form rows whose feature name starts with ``prefix`` and contains
     ``contains`` (case-sensitive); when no feature matches, keep every row.
 
-    The decision needs one small job (does any feature match?); the filter
-    then stays lazy and is pushed towards the scan.
+    "Does any feature match?" is a scalar subquery of the same plan, so the
+    result stays lazy and Spark can share the input's shuffles between the
+    test and the filter.
     """
     cond = F.lit(True)
     if prefix:
@@ -159,9 +160,8 @@ def select_features(df: DataFrame, feature: str = "feature", prefix: str | None
     if contains:
         cond = cond & _q(feature).contains(contains)
     cond = F.coalesce(cond, F.lit(False))
-    if not df.filter(cond).limit(1).take(1):
-        return df
-    return df.filter(cond)
+    any_match = df.select(F.max(cond.cast("int"))).scalar()
+    return df.filter(cond | (F.coalesce(any_match, F.lit(0)) == 0))
 
 
 def name_matches(c, prefix: str, contains: str | None = None, not_contains: str | None = None) -> Column:
