@@ -40,10 +40,8 @@ def harmonize_case(df: DataFrame, name: str, group=()) -> DataFrame:
     group = list(group)
     spellings = (
         df.where(_q(name).isNotNull())
-        .select(*[_q(g) for g in group], F.upper(_q(name)).alias("__upper"), _q(name))
-        .distinct()
-        .groupBy(*[_q(g) for g in group], "__upper")
-        .agg(F.count(F.lit(1)).alias("__spellings"))
+        .groupBy(*[_q(g) for g in group], F.upper(_q(name)).alias("__upper"))
+        .agg(F.count_distinct(_q(name)).alias("__spellings"))
         .where(F.col("__spellings") > 1)
         .select(*[_q(g) for g in group], "__upper", F.lit(True).alias("__mixed"))
     )
