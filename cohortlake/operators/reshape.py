@@ -18,7 +18,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def _q(name: str) -> Column:
@@ -36,17 +36,28 @@ def _join_back(df: DataFrame, stats: DataFrame, keys) -> DataFrame:
 
 def harmonize_case(df: DataFrame, name: str, group=()) -> DataFrame:
     """Upper-case ``name`` where, within its ``group``, the same upper-case name is
-    spelled in two or more ways; other names (and nulls) stay as they are."""
+    spelled in two or more ways; other names (and nulls) stay as they are.
+
+    The names spelled several ways are found by one aggregation and collected
+    (they are bounded by the number of distinct names, not rows); they come
+    back as a small local table that is broadcast, so the plan that uses the
+    result never recomputes that aggregation.
+    """
     group = list(group)
     spellings = (
         df.where(_q(name).isNotNull())
         .groupBy(*[_q(g) for g in group], F.upper(_q(name)).alias("__upper"))
         .agg(F.count_distinct(_q(name)).alias("__spellings"))
         .where(F.col("__spellings") > 1)
-        .select(*[_q(g) for g in group], "__upper", F.lit(True).alias("__mixed"))
+        .select(*[_q(g) for g in group], "__upper")
     )
+    mixed = spellings.collect()
+    if not mixed:
+        return df
+    schema = StructType([*[StructField(g, df.schema[g].dataType) for g in group], StructField("__upper", StringType())])
+    known = df.sparkSession.createDataFrame([tuple(r) for r in mixed], schema).withColumn("__mixed", F.lit(True))
     tagged = df.withColumn("__upper", F.upper(_q(name)))
-    joined = _join_back(tagged, spellings, group + ["__upper"])
+    joined = _join_back(tagged, F.broadcast(known), group + ["__upper"])
     return joined.withColumn(name, F.when(F.col("__mixed"), F.col("__upper")).otherwise(_q(name))).drop(
         "__upper", "__mixed"
     )
