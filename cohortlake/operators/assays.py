@@ -151,8 +151,14 @@ def panel_features(
     return pivot_metrics(keyed, ["source", "patno", "event_id"], F.col("__feature"), metrics, ["_ord"])
 
 
-# Read-count metrics of panel exports that report raw counts next to NPX values.
-COUNT_METRICS = ("count", "incub", "amp", "ext")
+# Read-count metrics of panel exports that report raw counts next to NPX values, and the
+# count-file column each metric is read from.
+COUNT_METRICS = {
+    "count": "count",
+    "incub": "incubationcontrolcount",
+    "amp": "amplificationcontrolcount",
+    "ext": "extensioncontrolcount",
+}
 
 
 def panel_and_count_features(
@@ -172,7 +178,8 @@ def panel_and_count_features(
     Output as :func:`panel_features`.
     """
     values = panel_features(npx, projects, tissue_token, NPX_METRICS, file_col, row_col, strip)
-    raw = panel_features(counts, projects, tissue_token, COUNT_METRICS, file_col, row_col, strip)
+    named = counts.withColumnsRenamed({col: m for m, col in COUNT_METRICS.items() if col in counts.columns and col != m})
+    raw = panel_features(named, projects, tissue_token, list(COUNT_METRICS), file_col, row_col, strip)
     return values.unionByName(raw)
 
 
@@ -190,11 +197,13 @@ def lab_test_features(
     subject: str = "patno",
     visit: str = "event_id",
     strip: str = "SUBJ-",
+    value_type: str = "double",
 ) -> DataFrame:
     """Long metric values of a clinical-laboratory export: per (subject, visit)
     and feature ``<prefix>_<code>_<name>_<METRIC>``, the first non-null value
     of each metric in file order. Code and name are stripped and spaces in
-    the name become ``_``; values stay text (results such as 'Negative').
+    the name become ``_``. Values are numbers; with ``value_type="string"``
+    they stay as given (results such as 'Negative').
 
     Output: patno, event_id, feature, value.
     """
@@ -202,7 +211,7 @@ def lab_test_features(
     feature = F.concat_ws(
         "_", F.lit(feature_prefix), strip_ws(code), F.regexp_replace(strip_ws(name), " ", "_")
     )
-    long = pivot_metrics(keyed, [subject, visit], feature, metrics, list(order), value_type="string")
+    long = pivot_metrics(keyed, [subject, visit], feature, metrics, list(order), value_type=value_type)
     return long.select(_q(subject).alias("patno"), _q(visit).alias("event_id"), "feature", "value")
 
 

@@ -314,11 +314,11 @@ g AS (SELECT patno, event_id, f, {firsts} FROM k GROUP BY patno, event_id, f)
 NPX_PANELS_SQL = _npx_sql(9000)
 
 
-def blood_chemistry(results: DataFrame) -> DataFrame:
+def blood_chemistry(results: DataFrame, value_type: str = "double") -> DataFrame:
     """Blood chemistry and haematology results (columns patno, event_id,
     ltstcode, ltstname, lsires, lsilorng, lsihirng, src_file, src_row) as
     per-visit values of ``BCH_<code>_<name>_<METRIC>`` features."""
-    return lab_test_features(results)
+    return lab_test_features(results, value_type=value_type)
 
 
 def olink_panel(export: DataFrame, project: int | None = None) -> DataFrame:
@@ -330,8 +330,10 @@ def olink_panel(export: DataFrame, project: int | None = None) -> DataFrame:
 
 
 def npx_with_counts(npx: DataFrame, counts: DataFrame, project: int = 196) -> DataFrame:
-    """One project's NPX metrics and raw read counts (COUNT, INCUB, AMP, EXT)
-    as one long feature matrix, the outer join of both on subject visit."""
+    """One project's NPX metrics and raw read counts (COUNT, INCUB, AMP, EXT,
+    read from the count files' count and incubation, amplification and
+    extension control count columns) as one long feature matrix, the outer
+    join of both on subject visit."""
     return panel_and_count_features(npx, counts, [project]).drop("source")
 
 

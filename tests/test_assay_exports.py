@@ -6,29 +6,33 @@ from tests.conftest import rows, sort_rows
 
 LAB = "patno string, event_id string, ltstcode string, ltstname string, lsires string, lsilorng string, lsihirng string, src_file string, src_row bigint"
 
+LAB_ROWS = [
+    ("SUBJ-1", "BL", " HGB ", " Hemo globin ", None, "12", "16", "f_1of2", 0),
+    ("SUBJ-1", "BL", "HGB", "Hemo globin", "14.1", None, "17", "f_1of2", 1),
+    ("1", "BL", "UA", "Urine", "Negative", None, None, "f_2of2", 0),
+]
+
 
 def test_blood_chemistry_names_and_first_values(spark):
-    df = spark.createDataFrame(
-        [
-            ("SUBJ-1", "BL", " HGB ", " Hemo globin ", None, "12", "16", "f_1of2", 0),
-            ("SUBJ-1", "BL", "HGB", "Hemo globin", "14.1", None, "17", "f_1of2", 1),
-            ("1", "BL", "UA", "Urine", "Negative", None, None, "f_2of2", 0),
-        ],
-        LAB,
-    )
-    out = rows(blood_chemistry(df))
+    out = rows(blood_chemistry(spark.createDataFrame(LAB_ROWS, LAB)))
     assert out == sort_rows(
         [
-            ("1", "BL", "BCH_HGB_Hemo_globin_LSIRES", "14.1"),
-            ("1", "BL", "BCH_HGB_Hemo_globin_LSILORNG", "12"),
-            ("1", "BL", "BCH_HGB_Hemo_globin_LSIHIRNG", "16"),
-            ("1", "BL", "BCH_UA_Urine_LSIRES", "Negative"),
+            ("1", "BL", "BCH_HGB_Hemo_globin_LSIRES", 14.1),
+            ("1", "BL", "BCH_HGB_Hemo_globin_LSILORNG", 12.0),
+            ("1", "BL", "BCH_HGB_Hemo_globin_LSIHIRNG", 16.0),
+            ("1", "BL", "BCH_UA_Urine_LSIRES", None),
             ("1", "BL", "BCH_UA_Urine_LSILORNG", None),
             ("1", "BL", "BCH_UA_Urine_LSIHIRNG", None),
         ]
     )
 
 
+def test_blood_chemistry_text_results(spark):
+    out = rows(blood_chemistry(spark.createDataFrame(LAB_ROWS, LAB), value_type="string"))
+    assert ("1", "BL", "BCH_UA_Urine_LSIRES", "Negative") in out
+    assert ("1", "BL", "BCH_HGB_Hemo_globin_LSIRES", "14.1") in out
+
+
 PANEL = "patno string, clinical_event string, uniprot string, assay string, missing_freq double, lod double, npx double, projectid bigint, src_file string, src_row bigint"
 
 
@@ -52,7 +56,8 @@ def test_npx_with_counts_is_an_outer_join_in_long_form(spark):
     counts = spark.createDataFrame(
         [("1", "BL", "P1", "A", 10, 1, 2, 3, 196, "OLINK_Project_196_URINE_Counts_1of1.csv", 0),
          ("2", "BL", "P2", "B", 20, 1, 2, 3, 196, "OLINK_Project_196_URINE_Counts_1of1.csv", 1)],
-        "patno string, event_id string, uniprot string, assay string, count bigint, incub bigint, amp bigint, ext bigint, projectid bigint, src_file string, src_row bigint",
+        "patno string, event_id string, uniprot string, assay string, count bigint, incubationcontrolcount bigint, "
+        "amplificationcontrolcount bigint, extensioncontrolcount bigint, projectid bigint, src_file string, src_row bigint",
     )
     out = npx_with_counts(npx, counts)
     got = {(r[0], r[2]): r[3] for r in out.collect()}
