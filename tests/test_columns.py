@@ -70,3 +70,10 @@ def test_union_spine_and_suffixed_chain(spark):
     chain = merge_suffixed([a, b], ["patno", "event_id"])
     assert chain.columns == ["patno", "event_id", "v_0", "v_1", "w"]
     assert rows(chain) == sort_rows([("1", "BL", 1, 2, "x"), ("2", None, None, 3, "y")])
+
+
+def test_expected_suffix_cells(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "TEST_x bigint, TEST_y bigint, TEST2_y bigint")
+    assert sanitize_suffixes(df).columns == ["TEST_col", "TEST_col1", "TEST2_col"]
+    months = spark.createDataFrame([("1", "01/2015", "01/2025")], "PATNO string, INFODT_x string, INFODT_y string")
+    assert rows(resolve_suffixed(months)) == [("1", "01/2015|01/2025")]
