@@ -76,6 +76,11 @@ def start_reconciliation(cells: DataFrame, output: str, checkpoint: str, availab
 
 
 def current_cells(spark: SparkSession, output: str) -> DataFrame:
-    """The latest version of every cell written by :func:`start_reconciliation`."""
+    """The latest version of every cell written by :func:`start_reconciliation`.
+
+    A micro-batch that Spark re-runs after a failure appends its cells again
+    under the same batch id with the same values, so the latest version of a
+    cell does not change: the output tolerates lost executors and restarts.
+    """
     written = spark.read.parquet(output)
     return written.groupBy("patno", "event_id", "feature").agg(F.max_by("value", "batch_id").alias("value"))
