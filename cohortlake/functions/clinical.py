@@ -65,21 +65,29 @@ def literal_map(mapping: dict) -> Column:
     return F.create_map(*[F.lit(x) for x in chain.from_iterable(mapping.items())])
 
 
-def bp_band(sys, dia) -> Column:
-    """Band code of one reading; the first matching band wins, null if either value is missing.
+def bp_band(sys, dia, missing: str = "null") -> Column:
+    """Band code of one reading; the first matching band wins.
 
-    The third band uses 'or', so 190/85 is band 2.
+    The third band uses 'or', so 190/85 is band 2. With ``missing="null"`` a
+    reading lacking either value has no band; with ``"fallthrough"`` a
+    comparison with a missing value is simply false, so the tests run on
+    (both missing gives band 3, 110 over missing gives band 2).
     """
     s, d = col_of(sys), col_of(dia)
-    return (
-        F.when(s.isNull() | d.isNull(), F.lit(None).cast("bigint"))
-        .when((s < 120) & (d < 80), F.lit(0))
-        .when((s < 130) & (d < 80), F.lit(1))
-        .when((s < 140) | (d < 90), F.lit(2))
-        .when((s >= 180) | (d >= 120), F.lit(4))
+
+    def test(c: Column) -> Column:
+        return F.coalesce(c, F.lit(False))
+
+    bands = (
+        F.when(test((s < 120) & (d < 80)), F.lit(0))
+        .when(test((s < 130) & (d < 80)), F.lit(1))
+        .when(test(s < 140) | test(d < 90), F.lit(2))
+        .when(test(s >= 180) | test(d >= 120), F.lit(4))
         .otherwise(F.lit(3))
-        .cast("bigint")
     )
+    if missing == "fallthrough":
+        return bands.cast("bigint")
+    return F.when(s.isNull() | d.isNull(), F.lit(None).cast("bigint")).otherwise(bands).cast("bigint")
 
 
 def bp_label(code) -> Column:

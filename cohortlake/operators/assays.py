@@ -9,6 +9,8 @@ joined back, never a window over a subject's rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -175,12 +177,19 @@ def panel_and_count_features(
     Each kind is pivoted on its own metrics, then the two long results are
     stacked: in wide form that is the outer join of both matrices on the key,
     and a feature only one kind reports gets only that kind's metric columns.
+    Either kind may be None; the kind present is returned alone.
     Output as :func:`panel_features`.
     """
-    values = panel_features(npx, projects, tissue_token, NPX_METRICS, file_col, row_col, strip)
-    named = counts.withColumnsRenamed({col: m for m, col in COUNT_METRICS.items() if col in counts.columns and col != m})
-    raw = panel_features(named, projects, tissue_token, list(COUNT_METRICS), file_col, row_col, strip)
-    return values.unionByName(raw)
+    parts = []
+    if npx is not None:
+        parts.append(panel_features(npx, projects, tissue_token, NPX_METRICS, file_col, row_col, strip))
+    if counts is not None:
+        renames = {col: m for m, col in COUNT_METRICS.items() if col in counts.columns and col != m}
+        named = counts.withColumnsRenamed(renames)
+        parts.append(panel_features(named, projects, tissue_token, list(COUNT_METRICS), file_col, row_col, strip))
+    if not parts:
+        raise ValueError("neither NPX nor count rows were given")
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Result metrics of the blood chemistry and haematology export: result, low and high end of range.

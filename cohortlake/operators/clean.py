@@ -49,11 +49,12 @@ def add_visit_months(df: DataFrame, visit: str = "event_id", out: str = "months"
     return df.withColumn(out, months_from_baseline(visit))
 
 
-def band_blood_pressure(df: DataFrame, pairs=BP_PAIRS) -> DataFrame:
-    """Add ``<prefix>_code`` and ``<prefix>_label`` for each (systolic, diastolic, prefix)."""
+def band_blood_pressure(df: DataFrame, pairs=BP_PAIRS, missing: str = "null") -> DataFrame:
+    """Add ``<prefix>_code`` and ``<prefix>_label`` for each (systolic, diastolic,
+    prefix); ``missing`` as in :func:`bp_band`."""
     cols = {}
     for sys, dia, prefix in pairs:
-        code = bp_band(sys, dia)
+        code = bp_band(sys, dia, missing)
         cols[f"{prefix}_code"] = code
         cols[f"{prefix}_label"] = bp_label(code)
     return df.withColumns(cols)

@@ -65,7 +65,8 @@ def harmonize_case(df: DataFrame, name: str, group=()) -> DataFrame:
 
 def qualify_by_unit(df: DataFrame, keys, name: str, unit: str, missing_unit: str = "nan") -> DataFrame:
     """Where a name occurs in more than one row of a key, append ``_<unit>`` to it
-    on each of those rows (``missing_unit`` for a null unit); null names stay null."""
+    on each of those rows (``missing_unit`` for a null unit, or when the table
+    has no unit column); null names stay null."""
     keys = list(keys)
     counts = (
         df.where(_q(name).isNotNull())
@@ -74,7 +75,8 @@ def qualify_by_unit(df: DataFrame, keys, name: str, unit: str, missing_unit: str
         .where(F.col("__n") > 1)
     )
     joined = _join_back(df, counts, keys + [name])
-    suffixed = F.concat(_q(name), F.lit("_"), F.coalesce(_q(unit).cast("string"), F.lit(missing_unit)))
+    unit_text = _q(unit).cast("string") if unit in df.columns else F.lit(None).cast("string")
+    suffixed = F.concat(_q(name), F.lit("_"), F.coalesce(unit_text, F.lit(missing_unit)))
     return joined.withColumn(name, F.when(F.col("__n").isNotNull(), suffixed).otherwise(_q(name))).drop("__n")
 
 

@@ -64,3 +64,11 @@ def test_npx_with_counts_is_an_outer_join_in_long_form(spark):
     assert len(got) == 3 + 4 + 4
     assert got[("1", "196_URINE_P1_A_NPX")] == 0.3 and got[("1", "196_URINE_P1_A_COUNT")] == 10.0
     assert ("2", "196_URINE_P2_B_NPX") not in got and got[("2", "196_URINE_P2_B_EXT")] == 3.0
+
+
+def test_panel_without_count_files(spark):
+    npx = spark.createDataFrame(
+        [("1", "BL", "P1", "A", 0.1, 0.2, 0.3, 196, "OLINK_Project_196_URINE_NPX_1of1.csv", 0)],
+        "patno string, event_id string, uniprot string, assay string, missingfreq double, lod double, npx double, projectid bigint, src_file string, src_row bigint",
+    )
+    assert npx_with_counts(npx, None).count() == 3

@@ -144,3 +144,10 @@ def test_apply_code_map_precedence(spark):
     code_map = spark.createDataFrame([("headache", 17)], "text string, code bigint")
     out = rows(apply_code_map(meds, code_map, _codes(spark)), "rec_id", "cmindc", "cmindc_text")
     assert out == [(1, 14, "Hypertension"), (2, 17, "Pain"), (3, 17, "Pain"), (4, None, "UNKNOWN"), (5, 25, "Other")]
+
+
+@pytest.mark.parametrize("sys,dia,code", [(None, None, 3), (110, None, 2), (None, 95, 3), (None, 125, 4), (115, 75, 0)])
+def test_blood_pressure_missing_values_fall_through(spark, sys, dia, code):
+    df = spark.createDataFrame([(sys, dia, sys, dia)], "syssup bigint, diasup bigint, sysstnd bigint, diastnd bigint")
+    out = band_blood_pressure(df, missing="fallthrough").collect()[0]
+    assert out["sup_bp_code"] == code

@@ -90,3 +90,8 @@ def test_melt_counts_and_crosstab(spark):
     df = spark.createDataFrame([(1, 0, "a"), (1, None, "a"), (0, 0, "b")], "x bigint, y bigint, g string")
     assert rows(melt_counts(df, ["x", "y"])) == sort_rows([("x", 0, 1), ("x", 1, 2), ("y", 0, 2), ("y", None, 1)])
     assert rows(crosstab(df, "g", "x")) == sort_rows([("a", 1, 2), ("b", 0, 1)])
+
+
+def test_qualify_without_a_unit_column(spark):
+    df = spark.createDataFrame([("1", "BL", "HGB"), ("1", "BL", "HGB")], "patno string, event_id string, name string")
+    assert rows(qualify_by_unit(df, ["patno", "event_id"], "name", "units"), "name") == [("HGB_nan",), ("HGB_nan",)]
