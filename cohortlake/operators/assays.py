@@ -217,10 +217,13 @@ def lab_test_features(
     Output: patno, event_id, feature, value.
     """
     keyed = normalize_keys(df, subject, visit, strip)
+    order = list(order)
+    if len(order) == 2:
+        keyed, order = with_file_order(keyed, order[0], order[1], "__ord"), ["__ord"]
     feature = F.concat_ws(
         "_", F.lit(feature_prefix), strip_ws(code), F.regexp_replace(strip_ws(name), " ", "_")
     )
-    long = pivot_metrics(keyed, [subject, visit], feature, metrics, list(order), value_type=value_type)
+    long = pivot_metrics(keyed, [subject, visit], feature, metrics, order, value_type=value_type)
     return long.select(_q(subject).alias("patno"), _q(visit).alias("event_id"), "feature", "value")
 
 
