@@ -26,6 +26,7 @@ from ..operators.reshape import expand_wide, harmonize_case, keep_first, qualify
 from ..session import shared_dir
 from ..sources.exports import apply_types, scan_by_prefix
 from ..sources.tables import read_table
+from .sqltext import sorted_set
 
 log = logging.getLogger(__name__)
 
@@ -267,7 +268,9 @@ def single_value_assays_from_csv(
     return long.drop("source")
 
 
-def _single_value_sql(prefix: str, feature_prefix: str, harmonize: bool = True) -> str:
+def _single_value_sql(prefixes, feature_prefix: str, harmonize: bool = True) -> str:
+    prefixes = [prefixes] if isinstance(prefixes, str) else list(prefixes)
+    picked = ", ".join(f"'{p}'" for p in prefixes)
     cased = (
         f"""m AS (SELECT upper(testname) AS u FROM (SELECT DISTINCT testname FROM s) GROUP BY 1 HAVING count(*) > 1),
 h AS (SELECT s.* REPLACE (CASE WHEN m.u IS NOT NULL THEN upper(s.testname) ELSE s.testname END AS testname)
@@ -279,7 +282,7 @@ q AS (SELECT h.* REPLACE (CASE WHEN c.n > 1 THEN h.testname || '_' || coalesce(h
         else "q AS (SELECT * FROM s)"
     )
     return f"""
-WITH s AS (SELECT * FROM assay_results WHERE testname IS NOT NULL AND {_source_sql()} = '{prefix}'),
+WITH s AS (SELECT * FROM assay_results WHERE testname IS NOT NULL AND {_source_sql()} IN ({picked})),
 {cased},
 r AS (SELECT *, row_number() OVER (PARTITION BY patno, clinical_event, sex, cohort, testname ORDER BY src_file, src_row) AS rn FROM q)
 SELECT patno, clinical_event AS event_id, sex, cohort, '{feature_prefix}_' || testname AS feature, testvalue AS value
@@ -314,6 +317,29 @@ g AS (SELECT patno, event_id, f, {firsts} FROM k GROUP BY patno, event_id, f)
 NPX_PANELS_SQL = _npx_sql(9000)
 
 
+def _merged_matrix_sql() -> str:
+    singles = " UNION ALL ".join(
+        f"SELECT '{name}' AS source, patno, event_id, feature, value FROM "
+        f"({_single_value_sql(prefixes, source_spec(prefixes)['feature_prefix'], source_spec(prefixes)['harmonize'])}) x"
+        for name, prefixes in SINGLE_VALUE_SOURCES.items()
+    )
+    panels = " UNION ALL ".join(
+        f"SELECT '{name}' AS source, patno, event_id, feature, "
+        f"CASE WHEN isnan(value) THEN NULL ELSE CAST(value AS VARCHAR) END AS value FROM ({_npx_sql(project)}) y"
+        for name, project in PANEL_SOURCES.items()
+    )
+    column = "source || '_' || feature"
+    return f"""
+WITH sv AS ({singles}), pn AS ({panels})
+SELECT patno, event_id, {column} AS "column", {sorted_set('value')} AS value FROM sv GROUP BY patno, event_id, {column}
+UNION ALL
+SELECT patno, event_id, {column} AS "column", value FROM pn
+"""
+
+
+MERGE_BIOSPECIMEN_SOURCES_SQL = _merged_matrix_sql()
+
+
 def blood_chemistry(results: DataFrame, value_type: str = "double") -> DataFrame:
     """Blood chemistry and haematology results (columns patno, event_id,
     ltstcode, ltstname, lsires, lsilorng, lsihirng, src_file, src_row) as
