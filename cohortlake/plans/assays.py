@@ -475,6 +475,13 @@ def wide_assay_matrix(spark: SparkSession, root: str, source: str = "project_222
     return expand_wide(long, ["patno", "event_id"], "column", "value")
 
 
+WIDE_ASSAY_MATRIX_SQL = f"""
+PIVOT (SELECT patno, event_id, 'project_222_' || feature AS "column",
+         CASE WHEN isnan(value) THEN NULL ELSE CAST(value AS VARCHAR) END AS value FROM ({_npx_sql(222)}) y)
+ON "column" USING first(value) GROUP BY patno, event_id
+"""
+
+
 # --- summaries ---------------------------------------------------------------------------------
 
 
