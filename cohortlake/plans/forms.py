@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..operators.reconcile import consolidate, merge_forms, merge_distinct
 from ..operators.columns import first_numeric, namespaced_names, resolve_suffixed, sanitized_names
 from ..operators.merge import join_suffixed, merge_suffixed, union_parts
-from ..sources.tables import read_table, save_table
+from ..sources.tables import DOUBLE_COLUMNS, TABLE_COLUMNS, read_table, save_table
 from .sqltext import pairwise, sorted_set, sorted_set_columns, text_of
 
 SUBJECT = "patno"
@@ -221,6 +221,34 @@ def forms_first_seen(spark: SparkSession, root: str) -> DataFrame:
     return merge_distinct(tables, KEYS, order="rec_id", shared_first=MOTOR_SHARED, map_name="items")
 
 
+def _forms_first_seen_sql() -> str:
+    parts = []
+    for rank, t in enumerate(FORM_ORDER):
+        cols = [c for c in TABLE_COLUMNS[t] if c not in KEYS]
+        cells = ", ".join(
+            f"{{'column': '{c}', 'value': {text_of(c, c in DOUBLE_COLUMNS.get(t, ()))}}}" for c in cols
+        )
+        parts.append(f"SELECT patno, event_id, {rank} AS rnk, rec_id AS pos, unnest([{cells}]) AS cell FROM {t}")
+    shared = ",\n  ".join(f"max(CASE WHEN c.\"column\" = '{c}' THEN c.merged END) AS {c}" for c in MOTOR_SHARED)
+    names = ", ".join(f"'{c}'" for c in MOTOR_SHARED)
+    return f"""
+WITH l AS (SELECT patno, event_id, rnk, pos, cell['column'] AS "column", cell['value'] AS value
+           FROM ({" UNION ALL ".join(parts)}) u),
+f AS (SELECT patno, event_id, "column", value, min((rnk, pos)) AS first FROM l WHERE value IS NOT NULL GROUP BY ALL),
+c AS (SELECT patno, event_id, "column", string_agg(value, '|' ORDER BY first, value) AS merged FROM f GROUP BY ALL),
+k AS (SELECT DISTINCT patno, event_id FROM l)
+SELECT k.patno, k.event_id,
+  {shared},
+  map_from_entries(coalesce(list({{'key': c."column", 'value': c.merged}})
+    FILTER (WHERE c."column" IS NOT NULL AND c."column" NOT IN ({names})), [])) AS items
+FROM k LEFT JOIN c ON k.patno IS NOT DISTINCT FROM c.patno AND k.event_id IS NOT DISTINCT FROM c.event_id
+GROUP BY k.patno, k.event_id
+"""
+
+
+FORMS_FIRST_SEEN_SQL = _forms_first_seen_sql()
+
+
 def mean_score_by_visit_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Mean part 1 total per visit and cohort, reading the first number of each
     reconciled (possibly conflicting) cell."""
