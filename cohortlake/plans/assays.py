@@ -469,6 +469,13 @@ def current_results_features(spark: SparkSession, root: str, prefix: str = "BIO_
     return select_features(m, "feature", prefix, contains)
 
 
+CURRENT_RESULTS_FEATURES_SQL = f"""
+WITH m AS ({_single_value_sql("Current_Biospecimen_Analysis_Results", "BIO")}),
+hit AS (SELECT count(*) > 0 AS found FROM m WHERE starts_with(feature, 'BIO_') AND contains(feature, 'APOE'))
+SELECT m.* FROM m, hit WHERE NOT hit.found OR (starts_with(feature, 'BIO_') AND contains(feature, 'APOE'))
+"""
+
+
 def wide_assay_matrix(spark: SparkSession, root: str, source: str = "project_222") -> DataFrame:
     """One source's study-matrix cells expanded to one column per feature."""
     long = merge_biospecimen_sources(spark, root, include=[source])

@@ -193,6 +193,17 @@ def namespace_renames(spark: SparkSession, root: str, prefix: str = "updrs_part2
     return spark.createDataFrame(rows, "mode string, column string, new_name string")
 
 
+NAMESPACE_RENAMES_SQL = """
+WITH p2 AS (SELECT column_name AS c FROM (DESCRIBE updrs_part2)),
+p1 AS (SELECT column_name AS c FROM (DESCRIBE updrs_part1))
+SELECT 'all' AS mode, c AS "column",
+  CASE WHEN c IN ('patno', 'event_id') THEN c ELSE 'updrs_part2_' || c END AS new_name FROM p2
+UNION ALL
+SELECT 'colliding', c,
+  CASE WHEN c NOT IN ('patno', 'event_id') AND c IN (SELECT c FROM p1) THEN 'updrs_part2_' || c ELSE c END FROM p2
+"""
+
+
 def motor_first_numbers(spark: SparkSession, root: str) -> DataFrame:
     """First number of the reconciled nupsourc and np1rtot cells of each subject visit."""
     return first_numeric(motor_assessments(spark, root), KEYS, ["nupsourc", "np1rtot"])
