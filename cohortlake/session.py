@@ -13,6 +13,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Jobs build large expression trees from Python; recording a Python call site for
+    # every function call (an aid for error messages) costs milliseconds per call.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
