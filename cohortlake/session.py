@@ -19,12 +19,33 @@ RECOMMENDED_CONF = {
 }
 
 
-def get_session(master: str | None = None, app_name: str = "cohortlake", conf: dict | None = None) -> SparkSession:
-    """Return a session with the recommended settings (and the web UI off)."""
+# Target size of one shuffle partition when sizing for an input volume.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict:
+    """Settings sized for jobs that read about ``input_bytes``: enough initial
+    shuffle partitions that each holds about ``partition_bytes`` (adaptive
+    execution then merges small ones and splits skewed ones), and scan splits
+    of the same size."""
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
+def get_session(master: str | None = None, app_name: str = "cohortlake", conf: dict | None = None,
+                input_bytes: int | None = None) -> SparkSession:
+    """Return a session with the recommended settings (and the web UI off);
+    with ``input_bytes`` the partition settings are sized by :func:`scale_conf`."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    sized = scale_conf(input_bytes) if input_bytes else {}
+    for key, value in {**RECOMMENDED_CONF, **sized, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -35,3 +35,11 @@ def test_merge_onto_spine_names_and_null_keys(spark):
         [("1", "BL", 1, 5, "F", "x"), ("1", "BL", 1, 5, "F", "y"), ("2", None, 2, 6, None, None), ("3", "V01", None, 7, "M", None)],
         key=repr,
     )
+
+
+def test_scale_conf_sizes_partitions():
+    from cohortlake.session import scale_conf
+
+    conf = scale_conf(100 * 1024**4)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert scale_conf(1)["spark.sql.shuffle.partitions"] == "200"
