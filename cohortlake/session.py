@@ -24,11 +24,12 @@ PARTITION_BYTES = 256 * 1024 * 1024
 
 
 def scale_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict:
-    """Settings sized for jobs that read about ``input_bytes``: enough initial
-    shuffle partitions that each holds about ``partition_bytes`` (adaptive
-    execution then merges small ones and splits skewed ones), and scan splits
-    of the same size."""
-    partitions = max(200, -(-input_bytes // partition_bytes))
+    """Settings sized for jobs that read about ``input_bytes``: scan splits of
+    ``partition_bytes``, and initial shuffle partitions for a quarter of the
+    input at that size - shuffles carry pruned columns and partial aggregates,
+    far less than the scans read - which adaptive execution then merges when
+    small and splits when skewed."""
+    partitions = max(200, -(-input_bytes // (4 * partition_bytes)))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
