@@ -43,3 +43,22 @@ def test_scale_conf_sizes_partitions():
     conf = scale_conf(100 * 1024**4)
     assert int(conf["spark.sql.shuffle.partitions"]) == 102400
     assert scale_conf(1)["spark.sql.shuffle.partitions"] == "200"
+
+
+def test_written_study_tables_round_trip(spark, data_dir, tmp_path):
+    from cohortlake.plans.assays import matrix_by_source
+    from cohortlake.plans.study import MODALITIES, modality_tables, write_study_tables
+
+    root = os.path.join(data_dir, "sf0.001")
+    out = str(tmp_path / "study")
+    report = {r["table"]: r["n_rows"] for r in write_study_tables(spark, root, out).collect()}
+    tables = modality_tables(spark, root, [m for m in MODALITIES if m != "biospecimen"])
+    for name, df in tables.items():
+        back = spark.read.parquet(os.path.join(out, name))
+        assert back.columns == df.columns
+        assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+        assert report[name] == df.count()
+    bio = spark.read.parquet(os.path.join(out, "biospecimen"))
+    want = matrix_by_source(spark, root)
+    assert bio.select(*want.columns).exceptAll(want).count() == 0
+    assert want.exceptAll(bio.select(*want.columns)).count() == 0
