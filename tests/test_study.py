@@ -62,3 +62,30 @@ def test_written_study_tables_round_trip(spark, data_dir, tmp_path):
     want = matrix_by_source(spark, root)
     assert bio.select(*want.columns).exceptAll(want).count() == 0
     assert want.exceptAll(bio.select(*want.columns)).count() == 0
+
+
+def test_study_merge_equals_a_plain_join_chain(spark, data_dir):
+    from functools import reduce
+
+    from cohortlake.operators.columns import namespaced_names
+    from cohortlake.plans.study import modality_tables
+
+    root = os.path.join(data_dir, "sf0.001")
+    tables = modality_tables(spark, root)
+    keys = ["patno", "event_id"]
+    visit = [t for t in tables.values() if all(k in t.columns for k in keys)]
+    spine = reduce(lambda a, b: a.union(b), [t.select(*[F.col(k).cast("string") for k in keys]) for t in visit]).distinct()
+    out, owned = spine, set(keys)
+    for name, t in tables.items():
+        on = keys if all(k in t.columns for k in keys) else ["patno"]
+        new = namespaced_names(t.columns, name, on, collide_with=owned)
+        owned |= set(new)
+        right = t.toDF(*new).withColumnsRenamed({k: f"r_{k}" for k in on})
+        cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"r_{k}")) for k in on])
+        out = out.join(right, cond, "left").drop(*[f"r_{k}" for k in on])
+    merged = load_study(spark, root)
+    assert merged.columns == out.columns
+    to_text = [F.to_json(F.array_sort(F.map_entries(c))).alias(c) if t.startswith("map") else F.col(f"`{c}`")
+               for c, t in merged.dtypes]
+    a, b = merged.select(*to_text), out.select(*to_text)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
