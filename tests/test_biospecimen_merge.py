@@ -34,3 +34,18 @@ def test_excluded_tables_are_not_read(spark, data_dir):
     panels_only = matrix_by_source(spark, root, include=["project_9000", "project_222"])
     plan = panels_only._jdf.queryExecution().executedPlan().toString()
     assert "npx_results" in plan and "assay_results" not in plan
+
+
+def test_checked_rows_are_split_between_accepted_and_quarantine(spark, data_dir, tmp_path):
+    from cohortlake.plans.assays import checked_and_written
+
+    root = os.path.join(data_dir, "odd")
+    out = str(tmp_path / "checked")
+    status = checked_and_written(spark, root, out)
+    accepted = spark.read.parquet(f"{out}/accepted")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    source = spark.read.parquet(os.path.join(root, "assay_results.parquet"))
+    assert accepted.count() + quarantine.count() == source.count() == status.count()
+    assert accepted.columns == source.columns
+    assert quarantine.where(F.col("reason").isNull() | (F.col("status") != "rejected")).count() == 0
+    assert accepted.exceptAll(source).count() == 0
