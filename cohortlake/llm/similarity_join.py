@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType
+from pyspark.sql.types import BooleanType
 
 from ..sources.tables import read_table, save_table
 from .bloom import build_filter, may_contain
@@ -27,16 +28,27 @@ SHARED_PERCENT = 75
 FREQUENT = 8  # documents that share a frequent shingle, at least
 MAX_FREQUENT = 1 << 21  # so many of the most frequent are told apart; this bounds the broadcast
 KEY_BITS = 40  # of a shingle's hash, for telling whether it is frequent
-CHUNK = 1 << 21  # shingles counted at a time
+CHUNK = 1 << 20  # shingles counted at a time
 BUCKET_KEYS = 1 << 22  # expected in one group when counts are added up
 NO_ID = -(1 << 63)
+SLICE = 500  # documents turned into sets at a time, which bounds a Python worker's memory
+
+DESCRIBED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("copy_of", pa.int64()),
+                       ("sketch", pa.binary()), ("keys", pa.list_(pa.int64()))])
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE):
+            yield batch.slice(start, SLICE)
+
 
 
 def _count_chunks(bucket_bits: int):
     """Partial counts of shingle keys, packed by bucket: keys seen once, and others with counts."""
     low_bits = np.uint64(KEY_BITS - bucket_bits)
 
-    def packed(sets: list[np.ndarray]) -> pd.DataFrame:
+    def packed(sets: list[np.ndarray]) -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate(sets) >> np.uint64(64 - KEY_BITS), return_counts=True)
         buckets = (keys >> low_bits).astype(np.int64)
         found, starts = np.unique(buckets, return_index=True)
@@ -44,13 +56,13 @@ def _count_chunks(bucket_bits: int):
         rows = []
         for bucket, part, n in zip(found, np.split(low, starts[1:]), np.split(counts, starts[1:])):
             rows.append((bucket, part[n == 1].tobytes(), part[n > 1].tobytes(), n[n > 1].astype(np.uint32).tobytes()))
-        return pd.DataFrame(rows, columns=["bucket", "once", "more", "counts"])
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["bucket", "once", "more", "counts"])
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for batch in batches:
             for text in batch["text"]:
-                waiting.append(shingle_set(text))
+                waiting.append(shingle_set(text.as_py()))
                 size += len(waiting[-1])
                 if size >= CHUNK:
                     yield packed(waiting)
@@ -80,7 +92,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bucket_bits = max(8, math.ceil(math.log2(max(1, size / 5 / BUCKET_KEYS))))
-    partial = docs.select("text").mapInPandas(
+    partial = docs.select("text").mapInArrow(
         _count_chunks(bucket_bits), "bucket long, once binary, more binary, counts binary")
     frequent = save_table(
         partial.groupBy("bucket").applyInPandas(_add_counts(bucket_bits), "key long, n long"), "frequent-shingles")
@@ -148,23 +160,23 @@ def _describe(frequent: Broadcast):
     """Each document's set size, sketch and index keys. A copy of an earlier set in the same
     task only names that document, so large groups of copies are not indexed over and over."""
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[tuple[int, int, int], int] = {}
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                shingles = shingle_set(text)
-                if not len(shingles) or doc_id == NO_ID:
-                    rows.append((doc_id, len(shingles), doc_id, None, None))
-                    continue
-                whole = (len(shingles), int(shingles.sum()), int(np.bitwise_xor.reduce(mix(shingles))))
-                first = seen.setdefault(whole, doc_id)
-                if first != doc_id:
-                    rows.append((doc_id, len(shingles), first, None, None))
-                else:
-                    keys = signatures(shingles, frequent.value).view(np.int64)
-                    rows.append((doc_id, len(shingles), doc_id, parity_sketch(shingles), keys))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "copy_of", "sketch", "keys"])
+
+        def row(doc_id: int, text: str | None) -> tuple:
+            shingles = shingle_set(text)
+            if not len(shingles) or doc_id == NO_ID:
+                return doc_id, len(shingles), doc_id, None, None
+            whole = (len(shingles), int(shingles.sum()), int(np.bitwise_xor.reduce(mix(shingles))))
+            first = seen.setdefault(whole, doc_id)
+            if first != doc_id:
+                return doc_id, len(shingles), first, None, None
+            return doc_id, len(shingles), doc_id, parity_sketch(shingles), signatures(shingles, frequent.value).view(np.int64)
+
+        for part in _slices(batches):
+            rows = [row(doc_id.as_py(), text.as_py()) for doc_id, text in zip(part["doc_id"], part["text"])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*rows), DESCRIBED.types)], DESCRIBED.names)
 
     return describe
 
@@ -176,19 +188,23 @@ def _may_link(size: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([7 * least_difference(x, y) <= n for n, x, y in zip(size, a, b)], dtype=bool)
 
 
-@F.pandas_udf(BooleanType())
-def _links(a: pd.Series, b: pd.Series) -> pd.Series:
-    found = []
-    for x, y in zip(a, b):
-        x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The (a, b) of rows whose shingle sets link."""
+
+    def link(x: pa.Scalar, y: pa.Scalar) -> bool:
+        x, y = np.frombuffer(x.as_buffer(), dtype=np.uint64), np.frombuffer(y.as_buffer(), dtype=np.uint64)
         shared = len(np.intersect1d(x, y, assume_unique=True))
-        found.append(100 * shared >= SHARED_PERCENT * (len(x) + len(y) - shared))
-    return pd.Series(found, dtype=bool)
+        return 100 * shared >= SHARED_PERCENT * (len(x) + len(y) - shared)
+
+    for batch in batches:
+        found = [link(x, y) for x, y in zip(batch["set_a"], batch["set_b"])]
+        yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
 
-@F.pandas_udf(BinaryType())
-def _shingle_bytes(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: shingle_set(text).tobytes())
+def _shingle_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in _slices(batches):
+        sets = [shingle_set(text.as_py()).tobytes() for text in part["text"]]
+        yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
 
 def _verified(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataFrame:
@@ -202,10 +218,10 @@ def _verified(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataFr
         pairs.where(near).where(_may_link(F.col("n_a") + F.col("n_b"), "sketch_a", "sketch_b")).select("a", "b"), "pairs")
     wanted = possible.select("a").union(possible.select("b")).distinct().toDF("doc_id")
     table = build_filter(wanted, "doc_id")
-    sets = docs.where(may_contain(docs.sparkSession, table, F.col("doc_id"))).select(
-        "doc_id", _shingle_bytes("text").alias("shingles")).join(wanted, "doc_id", "left_semi")
+    sets = docs.where(may_contain(docs.sparkSession, table, F.col("doc_id"))).mapInArrow(
+        _shingle_bytes, "doc_id long, shingles binary").join(wanted, "doc_id", "left_semi")
     both = possible.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
-    return both.where(_links("set_a", "set_b")).select("a", "b")
+    return both.mapInArrow(_linked, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -224,7 +240,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = docs.select(F.coalesce(F.col(id_col), F.lit(NO_ID)).cast("long").alias("doc_id"),
                        F.col(text_col).alias("text"))
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs))
-    described = save_table(docs.mapInPandas(
+    described = save_table(docs.mapInArrow(
         _describe(frequent), "doc_id long, n_shingles long, copy_of long, sketch binary, keys array<long>"), "shingles")
 
     of_key = Window.partitionBy("key")
