@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.merge import broadcast_if_small
 from ..sources.tables import read_table, save_table
 from .kneser_ney import CharacterModel, count_grams
 
@@ -95,7 +96,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "lang", F.col("q")[1].alias("middle"),
         F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(MIN_DEVIATION)).alias("deviation"))
     typical = F.abs(F.col("bits") - F.col("middle")) <= BAND_WIDTH * F.col("deviation")
-    return scored.join(bands, "lang", "left").select(
+    # One row per language; joined without a shuffle, as one language may hold most documents.
+    return scored.join(broadcast_if_small(save_table(bands, "perplexity-bands")), "lang", "left").select(
         id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(typical, F.lit(False))).alias("kept"),
         F.pow(F.lit(2.0), F.col("bits")).alias("perplexity"))
