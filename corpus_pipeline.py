@@ -15,6 +15,7 @@ from cohortlake.llm.language_id import UNKNOWN, learn_profiles, predict_language
 from cohortlake.llm.mixing import mix
 from cohortlake.llm.sharding import write_shards
 from cohortlake.llm.similarity_join import similar_documents
+from cohortlake.operators.merge import broadcast_if_small
 from cohortlake.session import shared_dir
 from cohortlake.sources.tables import read_table, save_table
 
@@ -41,7 +42,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which no benchmark question was found."""
-    return without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    return docs.join(broadcast_if_small(save_table(leaks, "leaked")), "doc_id", "left_anti").select(*docs.columns)
 
 
 def balanced_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
