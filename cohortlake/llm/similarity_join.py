@@ -119,40 +119,49 @@ def pair_classes(band: int) -> int:
 
 
 def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Index keys of a non-empty shingle set; two sets that link have one in common.
-
-    A set of n must share t = ceil(0.75 n) shingles with any partner, so one is among its
-    first n - t + 1 in a common order. Here the order is rare before frequent, then by hash.
-    Frequent ones fall into classes and are indexed as pairs within a class. Sets can share
-    one of each class without sharing a pair, so the prefix grows by one for each class in it.
+    """Index keys of a non-empty shingle set; the lowest bit marks those that hold towards
+    larger sets too. Two sets that link have a key in common, marked for the smaller one.
+
+    A set of n must share 0.75 n shingles with any partner, and 6/7 n with one at least as
+    large. If it must share t, one of them is among its first n - t + 1 in a common order:
+    rare before frequent, then by hash. Frequent ones fall into classes and are indexed as
+    pairs within a class. Sets can share one of each class without sharing a pair, so the
+    prefix grows by one for each class in it.
     """
     keys = shingles >> np.uint64(64 - KEY_BITS)
     common = np.zeros(len(keys), dtype=bool)
     if len(frequent):
         common = frequent[np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)] == keys
     rare, often = shingles[~common], shingles[common]
-    needed = len(shingles) - -(-SHARED_PERCENT * len(shingles) // 100) + 1
-    if len(rare) >= needed:
-        return rare[:needed]
-    found = [rare]
-    needed -= len(rare)
-    band = size_band(len(shingles))
+    size = len(shingles)
+    needed = size + 1 - -(-SHARED_PERCENT * size // 100)
+    needed_small = size + 1 - -(-2 * SHARED_PERCENT * size // (100 + SHARED_PERCENT))
+    marked = lambda found, small: (found & ~np.uint64(1)) | np.asarray(small).astype(np.uint64)
+
+    found = [marked(rare[:needed], np.arange(min(needed, len(rare))) < needed_small)]
+    needed, needed_small = needed - len(rare), needed_small - len(rare)
+    if needed <= 0:
+        return found[0]
+    band = size_band(size)
     for scheme in (band, band - 1):
         classes = pair_classes(scheme)
         if not classes:
-            found.append(often[:needed])
+            found.append(marked(often[:needed], np.arange(min(needed, len(often))) < needed_small))
             continue
         own = (often >> np.uint64(8)) % np.uint64(classes)
         repeated = np.ones(len(often), dtype=bool)
         repeated[np.unique(own, return_index=True)[1]] = False
-        end = int(np.searchsorted(np.cumsum(repeated), needed)) + 1
+        reached = np.cumsum(repeated)
+        end = int(np.searchsorted(reached, needed)) + 1
+        small_end = int(np.searchsorted(reached, needed_small)) + 1 if needed_small > 0 else 0
         order = np.argsort(own[:end], kind="stable")
-        own, taken = own[:end][order], often[:end][order]
+        own, taken, small = own[:end][order], often[:end][order], order < small_end
         for step in range(1, len(taken)):
             same = own[step:] == own[:-step]
             if not same.any():
                 break
-            found.append(mix(taken[:-step][same] * FACTORS[1] + taken[step:][same] * FACTORS[2] + np.uint64(scheme + 2)))
+            pairs = mix(taken[:-step][same] * FACTORS[1] + taken[step:][same] * FACTORS[2] + np.uint64(scheme + 2))
+            found.append(marked(pairs, (small[:-step] & small[step:])[same]))
     return np.unique(np.concatenate(found))
 
 
@@ -245,21 +254,25 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     of_key = Window.partitionBy("key")
     shared = save_table(
-        described.where("keys IS NOT NULL").select(F.explode("keys").alias("key"), "doc_id", "n_shingles")
+        described.where("keys IS NOT NULL").select(F.explode("keys").alias("marked"), "doc_id", "n_shingles")
+        .select(F.shiftright("marked", 1).alias("key"), (F.col("marked") % 2 != 0).alias("small"), "doc_id", "n_shingles")
         .withColumn("first", F.min("doc_id").over(of_key)).withColumn("last", F.max("doc_id").over(of_key))
-        .where("first < last").select("key", "doc_id", "n_shingles", "first"), "shared-keys")
+        .withColumn("any_small", F.max("small").over(of_key))
+        .where("first < last AND any_small").select("key", "small", "doc_id", "n_shingles", "first"), "shared-keys")
     nearest = shared.where("first < doc_id").groupBy("doc_id").agg(F.min("first").alias("a"))
     links = save_table(_verified(nearest.select("a", F.col("doc_id").alias("b")), described, docs), "links")
     groups = connected_components(links)
 
     members = shared.join(groups.toDF("doc_id", "root"), "doc_id", "left").select(
-        "key", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root"))
+        "key", "small", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root"))
     mixed = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     apart = save_table(members.join(mixed.select("key"), "key", "left_semi"), "apart")
-    a, b = apart.toDF("key", "a", "n_a", "root_a"), apart.toDF("key", "b", "n_b", "root_b")
-    pairs = a.join(b, "key").where(
-        (F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))
-        & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SHARED_PERCENT)).select("a", "b").distinct()
+    smaller = apart.where("small").select("key", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("root").alias("root_a"))
+    larger = apart.select("key", F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("root").alias("root_b"))
+    pairs = smaller.join(larger, "key").where(
+        (F.col("root_a") != F.col("root_b")) & (F.col("n_a") <= F.col("n_b"))
+        & (F.col("n_a") * 100 >= F.col("n_b") * SHARED_PERCENT)
+    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = _verified(pairs, described, docs)
     copies = described.where("copy_of <> doc_id").select(F.col("copy_of").alias("a"), F.col("doc_id").alias("b"))
     groups = connected_components(links.union(more).union(copies))
