@@ -85,8 +85,9 @@ def _add_counts(bucket_bits: int):
     return add
 
 
-def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """Sorted keys of the shingles that many documents share, counted over all ``docs``.
+def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of the shingles that many documents share, counted over all ``docs``, and
+    how frequent each is, as a power of two.
 
     Which shingles are here decides only how fast the join is, never its result.
     """
@@ -105,7 +106,9 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
         least = step["n"]
     else:
         least = FREQUENT
-    return np.sort(frequent.where(F.col("n") >= least).select("key").toPandas()["key"].to_numpy(np.uint64))
+    found = frequent.where(F.col("n") >= least).select("key", F.floor(F.log2("n")).alias("level")).toPandas()
+    found = found.sort_values("key")
+    return found["key"].to_numpy(np.uint64), found["level"].to_numpy(np.uint8)
 
 
 def size_band(size: int) -> int:
@@ -118,21 +121,24 @@ def pair_classes(band: int) -> int:
     return int(1.34**band / 16)
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+def signatures(shingles: np.ndarray, frequent: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """Index keys of a non-empty shingle set; the lowest bit marks those that hold towards
     larger sets too. Two sets that link have a key in common, marked for the smaller one.
 
     A set of n must share 0.75 n shingles with any partner, and 6/7 n with one at least as
     large. If it must share t, one of them is among its first n - t + 1 in a common order:
-    rare before frequent, then by hash. Frequent ones fall into classes and are indexed as
+    rare ones, then frequent ones by how frequent they are, then by hash. Frequent ones fall into classes and are indexed as
     pairs within a class. Sets can share one of each class without sharing a pair, so the
     prefix grows by one for each class in it.
     """
     keys = shingles >> np.uint64(64 - KEY_BITS)
     common = np.zeros(len(keys), dtype=bool)
+    often = shingles[:0]
     if len(frequent):
-        common = frequent[np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)] == keys
-    rare, often = shingles[~common], shingles[common]
+        places = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
+        common = frequent[places] == keys
+        often = shingles[common][np.argsort(levels[places[common]], kind="stable")]
+    rare = shingles[~common]
     size = len(shingles)
     needed = size + 1 - -(-SHARED_PERCENT * size // 100)
     needed_small = size + 1 - -(-2 * SHARED_PERCENT * size // (100 + SHARED_PERCENT))
@@ -180,7 +186,7 @@ def _describe(frequent: Broadcast):
             first = seen.setdefault(whole, doc_id)
             if first != doc_id:
                 return doc_id, len(shingles), first, None, None
-            return doc_id, len(shingles), doc_id, parity_sketch(shingles), signatures(shingles, frequent.value).view(np.int64)
+            return doc_id, len(shingles), doc_id, parity_sketch(shingles), signatures(shingles, *frequent.value).view(np.int64)
 
         for part in _slices(batches):
             rows = [row(doc_id.as_py(), text.as_py()) for doc_id, text in zip(part["doc_id"], part["text"])]
