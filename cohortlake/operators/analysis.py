@@ -165,7 +165,11 @@ def histogram(df: DataFrame, value: str, bins: int = 20) -> DataFrame:
         if width == 0:
             b = F.lit(1).cast("bigint")
         else:
-            b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("bigint") + 1, F.lit(bins).cast("bigint"))
+            # Division may land a value next to its bin; the bounds as returned decide.
+            near = F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("bigint")
+            edge = lambda steps: F.lit(lo) + steps * F.lit(width)
+            b = near + F.when(F.col("v") < edge(near), 0).when(F.col("v") >= edge(near + 1), 2).otherwise(1)
+            b = F.greatest(F.least(b.cast("bigint"), F.lit(bins).cast("bigint")), F.lit(1).cast("bigint"))
         counts = clean.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     out = all_bins.join(counts, "bin", "left")
     lo_c = F.lit(lo).cast("double")

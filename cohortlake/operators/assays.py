@@ -101,23 +101,10 @@ def single_value_features(
 
 NPX_METRICS = ("missingfreq", "lod", "npx")
 
-# Bits of the numeric row order left for the row number within a file.
-ROW_BITS = 40
-
 
 def with_file_order(df: DataFrame, file_col: str = "src_file", row_col: str = "src_row", name: str = "_ord") -> DataFrame:
-    """Add ``name``, a bigint that sorts rows by file name, then row number.
-
-    The distinct file names (one per export file, so their number is bounded
-    by the export, not by its rows) are ranked on the driver and joined back
-    as a broadcast table of exactly that many rows. A single numeric order lets
-    "first row" aggregates run as hash aggregates.
-    """
-    files = sorted(r[0] for r in df.select(_q(file_col)).distinct().collect() if r[0] is not None)
-    ranks = df.sparkSession.createDataFrame(list(enumerate(files)), f"__rank bigint, `{file_col}` string")
-    joined = df.join(F.broadcast(ranks), file_col, "left")
-    order = F.shiftleft(F.col("__rank"), ROW_BITS) + _q(row_col).cast("bigint")
-    return joined.withColumn(name, order).drop("__rank")
+    """Add ``name``, a struct that sorts rows by file name, then row number."""
+    return df.withColumn(name, F.struct(_q(file_col).alias("file"), _q(row_col).cast("bigint").alias("row")))
 
 
 def panel_features(

@@ -141,7 +141,9 @@ def build_code_map(texts: DataFrame, codes: DataFrame, lexicon: DataFrame, other
     ever enumerated. Output: text, code, tier.
     """
     texts = texts.select("text").where(F.col("text").isNotNull() & (F.col("text") != "")).distinct()
-    lex = lexicon.select(F.lower(strip_ws("term")).alias("term"), F.col("code").cast("bigint").alias("code"), "tier")
+    # Blanks around a fragment belong to it: "vit " is not in "vitiligo".
+    term = F.when(F.col("tier") == "fragment", F.col("term")).otherwise(strip_ws("term"))
+    lex = lexicon.select(F.lower(term).alias("term"), F.col("code").cast("bigint").alias("code"), "tier")
 
     def tier_rows(tier: int, srank: Column, nrank: Column, matched: DataFrame) -> DataFrame:
         return matched.select(

@@ -149,7 +149,16 @@ def expand_wide(long: DataFrame, keys, feature: str = "feature", value: str = "v
         F.map_from_entries(F.collect_list(F.struct(_q(feature), _q(value)))).alias("__m")
     )
     parsed = maps.select(*[_q(k) for k in keys], F.from_json(F.to_json("__m"), schema).alias("__w"))
-    return parsed.select(*[_q(k) for k in keys], *[F.col("__w")[f].alias(f) for f in features])
+    # Names that differ only in case are one name to Spark: later ones get a number.
+    names, seen = [], {k.lower() for k in keys}
+    for f in features:
+        name, n = f, 1
+        while name.lower() in seen:
+            n += 1
+            name = f"{f}_{n}"
+        seen.add(name.lower())
+        names.append(name)
+    return parsed.select(*[_q(k) for k in keys], "__w.*").toDF(*keys, *names)
 
 
 def presence_matrix(df: DataFrame, subject: str, category: Column, categories=None) -> DataFrame:

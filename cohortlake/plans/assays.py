@@ -364,7 +364,11 @@ def npx_with_counts(npx: DataFrame, counts: DataFrame, project: int = 196) -> Da
 
 
 def pick_sources(include=None, exclude=None) -> list[str]:
-    """Source names in load order: ``include`` when given, else all but ``exclude``."""
+    """Source names in load order: ``include`` when given, else all but ``exclude``.
+    Unknown names raise ValueError."""
+    unknown = {*(include or ()), *(exclude or ())} - set(SOURCE_ORDER)
+    if unknown:
+        raise ValueError(f"unknown assay sources {sorted(unknown)}; known: {', '.join(SOURCE_ORDER)}")
     if include:
         return [s for s in SOURCE_ORDER if s in set(include)]
     return [s for s in SOURCE_ORDER if s not in set(exclude or ())]
@@ -423,6 +427,8 @@ def matrix_by_source(spark: SparkSession, root: str, include=None, exclude=None)
     panels = _panel_long(spark, root, picked)
     if panels is not None:
         parts.append(_cells(panels))
+    if not parts:
+        return spark.createDataFrame([], "source string, patno string, event_id string, column string, value string")
     return reduce(DataFrame.unionByName, parts)
 
 

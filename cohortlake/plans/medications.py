@@ -146,7 +146,7 @@ def _norm(x: str) -> str:
 BUILD_INDICATION_MAP_SQL = f"""
 WITH t AS (SELECT DISTINCT {_norm('cmindc_text')} AS text FROM concomitant_meds
            WHERE cmindc IS NULL AND cmindc_text IS NOT NULL AND {_norm('cmindc_text')} <> ''),
-lex AS (SELECT {_norm('term')} AS term, code, tier FROM indication_lexicon),
+lex AS (SELECT CASE WHEN tier = 'fragment' THEN lower(term) ELSE {_norm('term')} END AS term, code, tier FROM indication_lexicon),
 t1 AS (SELECT t.text, min(code) AS code FROM t JOIN lex ON lex.tier = 'exact' AND t.text = lex.term GROUP BY t.text),
 t2 AS (SELECT t.text, CAST(min(CAST(c.code AS VARCHAR)) AS BIGINT) AS code FROM t JOIN indication_codes c
        ON lower(c.label) <> 'other' AND contains(lower(c.label), t.text) GROUP BY t.text),

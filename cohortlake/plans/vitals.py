@@ -147,9 +147,10 @@ def weight_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFram
 WEIGHT_HISTOGRAM_SQL = """
 WITH v AS (SELECT wgtkg AS v FROM vital_signs WHERE wgtkg IS NOT NULL AND NOT isnan(wgtkg)),
 b AS (SELECT min(v) AS lo, max(v) AS hi, (max(v) - min(v)) / 20 AS w FROM v),
-c AS (SELECT CASE WHEN b.w = 0 THEN 1 ELSE least(floor((v.v - b.lo) / b.w)::BIGINT + 1, 20) END AS bin, count(*) AS n
-      FROM v, b GROUP BY 1),
-bins AS (SELECT range AS bin FROM range(1, 21))
+bins AS (SELECT range AS bin FROM range(1, 21)),
+c AS (SELECT CASE WHEN b.w = 0 THEN 1
+                  ELSE (SELECT max(bins.bin) FROM bins WHERE b.lo + (bins.bin - 1) * b.w <= v.v) END AS bin, count(*) AS n
+      FROM v, b GROUP BY 1)
 SELECT bins.bin, b.lo + (bins.bin - 1) * b.w AS lo, b.lo + bins.bin * b.w AS hi, coalesce(c.n, 0) AS n
 FROM bins CROSS JOIN b LEFT JOIN c ON bins.bin = c.bin
 """
