@@ -6,6 +6,7 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 WIDTH = 5
+BRIEF_WORDS = 16  # a power of two
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                     0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)  # odd numbers, one for each place
 
@@ -38,6 +39,14 @@ def parity_sketch(shingles: np.ndarray) -> bytes:
     return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
 
 
+def brief_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A parity sketch of the same few bits for every set: ``BRIEF_WORDS`` 64-bit words. The
+    bits in which two differ are a lower bound on how many shingles are in one set only."""
+    cells = 64 * BRIEF_WORDS
+    counts = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def least_difference(a: bytes, b: bytes) -> int:
     """A lower bound, from two sketches, on how many shingles are in one set only."""
     a, b = sorted((np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)), key=len)

@@ -22,7 +22,7 @@ from pyspark.sql.types import BooleanType
 from ..sources.tables import read_table, save_table
 from .bloom import build_filter, may_contain
 from .components import connected_components
-from .shingles import FACTORS, least_difference, mix, parity_sketch, shingle_set
+from .shingles import BRIEF_WORDS, FACTORS, brief_sketch, least_difference, mix, parity_sketch, shingle_set
 
 SHARED_PERCENT = 75
 FREQUENT = 8  # documents that share a frequent shingle, at least
@@ -34,7 +34,7 @@ NO_ID = -(1 << 63)
 SLICE = 500  # documents turned into sets at a time, which bounds a Python worker's memory
 
 DESCRIBED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("copy_of", pa.int64()),
-                       ("sketch", pa.binary()), ("keys", pa.list_(pa.int64()))])
+                       ("sketch", pa.binary()), ("brief", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))])
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,8 +42,6 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, batch.num_rows, SLICE):
             yield batch.slice(start, SLICE)
 
-
-
 def _count_chunks(bucket_bits: int):
     """Partial counts of shingle keys, packed by bucket: keys seen once, and others with counts."""
     low_bits = np.uint64(KEY_BITS - bucket_bits)
@@ -127,9 +125,9 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, levels: np.ndarray) -
 
     A set of n must share 0.75 n shingles with any partner, and 6/7 n with one at least as
     large. If it must share t, one of them is among its first n - t + 1 in a common order:
-    rare ones, then frequent ones by how frequent they are, then by hash. Frequent ones fall into classes and are indexed as
-    pairs within a class. Sets can share one of each class without sharing a pair, so the
-    prefix grows by one for each class in it.
+    rare ones, then frequent ones by how frequent they are, then by hash. Frequent ones fall
+    into classes and are indexed as pairs within a class. Sets can share one of each class
+    without sharing a pair, so the prefix grows by one for each class in it.
     """
     keys = shingles >> np.uint64(64 - KEY_BITS)
     common = np.zeros(len(keys), dtype=bool)
@@ -172,7 +170,7 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, levels: np.ndarray) -
 
 
 def _describe(frequent: Broadcast):
-    """Each document's set size, sketch and index keys. A copy of an earlier set in the same
+    """Each document's set size, sketches and index keys. A copy of an earlier set in the same
     task only names that document, so large groups of copies are not indexed over and over."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,12 +179,13 @@ def _describe(frequent: Broadcast):
         def row(doc_id: int, text: str | None) -> tuple:
             shingles = shingle_set(text)
             if not len(shingles) or doc_id == NO_ID:
-                return doc_id, len(shingles), doc_id, None, None
+                return doc_id, len(shingles), doc_id, None, None, None
             whole = (len(shingles), int(shingles.sum()), int(np.bitwise_xor.reduce(mix(shingles))))
             first = seen.setdefault(whole, doc_id)
             if first != doc_id:
-                return doc_id, len(shingles), first, None, None
-            return doc_id, len(shingles), doc_id, parity_sketch(shingles), signatures(shingles, *frequent.value).view(np.int64)
+                return doc_id, len(shingles), first, None, None, None
+            return (doc_id, len(shingles), doc_id, parity_sketch(shingles), brief_sketch(shingles),
+                    signatures(shingles, *frequent.value).view(np.int64))
 
         for part in _slices(batches):
             rows = [row(doc_id.as_py(), text.as_py()) for doc_id, text in zip(part["doc_id"], part["text"])]
@@ -245,7 +244,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     No link between different texts is lost, whatever the size of a group. First each document
     is compared with the smallest one that shares an index key, which joins up groups of copies
-    of any size in linear time. Only pairs whose ends are still apart are then compared.
+    of any size in linear time. Only pairs whose ends are still apart are then compared, and a
+    brief sketch in each row rules most of those out inside the join that finds them.
 
     Texts without words, and null texts, have no shingles and link with nothing. Rows that
     repeat an id are one document to the links; rows without an id link with nothing and have
@@ -256,7 +256,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                        F.col(text_col).alias("text"))
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs))
     described = save_table(docs.mapInArrow(
-        _describe(frequent), "doc_id long, n_shingles long, copy_of long, sketch binary, keys array<long>"), "shingles")
+        _describe(frequent), "doc_id long, n_shingles long, copy_of long, sketch binary, brief array<long>, keys array<long>"), "shingles")
 
     of_key = Window.partitionBy("key")
     shared = save_table(
@@ -272,12 +272,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     members = shared.join(groups.toDF("doc_id", "root"), "doc_id", "left").select(
         "key", "small", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root"))
     mixed = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = save_table(members.join(mixed.select("key"), "key", "left_semi"), "apart")
-    smaller = apart.where("small").select("key", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("root").alias("root_a"))
-    larger = apart.select("key", F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("root").alias("root_b"))
+    apart = save_table(members.join(mixed.select("key"), "key", "left_semi")
+                       .join(described.select("doc_id", "brief").where("brief IS NOT NULL"), "doc_id"), "apart")
+    smaller = apart.where("small").select("key", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("root").alias("root_a"),
+                                          F.col("brief").alias("brief_a"))
+    larger = apart.select("key", F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("root").alias("root_b"),
+                          F.col("brief").alias("brief_b"))
+    differing = sum(F.bit_count(F.col("brief_a")[at].bitwiseXOR(F.col("brief_b")[at])) for at in range(BRIEF_WORDS))
     pairs = smaller.join(larger, "key").where(
         (F.col("root_a") != F.col("root_b")) & (F.col("n_a") <= F.col("n_b"))
-        & (F.col("n_a") * 100 >= F.col("n_b") * SHARED_PERCENT)
+        & (F.col("n_a") * 100 >= F.col("n_b") * SHARED_PERCENT) & (7 * differing <= F.col("n_a") + F.col("n_b"))
     ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = _verified(pairs, described, docs)
     copies = described.where("copy_of <> doc_id").select(F.col("copy_of").alias("a"), F.col("doc_id").alias("b"))
