@@ -56,8 +56,8 @@ COHORT_SEX_CROSSTAB_SQL = "SELECT cohort, sex, count(*) AS n FROM participants G
 
 def cognition_by_cohort_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Rows and mean cognition total per cohort at baseline (null cohort a group)."""
-    cog = distinct_records(read_table(spark, root, "cognition_scores"))
-    cog = cog.where((F.col("event_id") == "BL") & F.col("mcatot").isNotNull())
+    cog = read_table(spark, root, "cognition_scores").where("event_id = 'BL' AND mcatot IS NOT NULL")
+    cog = distinct_records(cog.select("rec_id", "patno", "mcatot"))
     joined = cog.join(subject_cohorts(spark, root), "patno", "left")
     out = joined.groupBy("cohort").agg(F.count(F.lit(1)).alias("n"), F.avg("mcatot").alias("mean_mcatot"))
     return out.orderBy(F.col("cohort").asc_nulls_last())
@@ -87,7 +87,8 @@ SELECT s.cohort, m.feature, m.max_value, count(*) AS n_subjects FROM m LEFT JOIN
 
 def cognition_by_visit(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of the cognition total per visit: count, mean, sd, min, quartiles, max."""
-    cog = distinct_records(read_table(spark, root, "cognition_scores"))
+    cog = read_table(spark, root, "cognition_scores").where("mcatot IS NOT NULL")
+    cog = distinct_records(cog.select("rec_id", "event_id", "mcatot"))
     return A.describe_by(cog, "mcatot", ["event_id"])
 
 

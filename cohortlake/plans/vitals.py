@@ -29,7 +29,8 @@ def _features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """Drop exact copies of a record (rows equal in ``rec_id`` are copies)."""
+    """Drop exact copies of a record (rows equal in ``rec_id`` are copies). Filter and select
+    first: copies are equal in every column, and the scan then reads and shuffles less."""
     return df.dropDuplicates(["rec_id"])
 
 
@@ -86,7 +87,8 @@ SELECT count(*) AS n_subjects FROM (
 
 def share_by_visit(spark: SparkSession, root: str) -> DataFrame:
     """Percentage of each supine band label among the banded rows of each visit."""
-    b = band_blood_pressure(distinct_records(_vitals(spark, root)))
+    v = _vitals(spark, root).where("syssup IS NOT NULL AND diasup IS NOT NULL").select("rec_id", "event_id", *PRESSURES)
+    b = band_blood_pressure(distinct_records(v))
     b = b.where(F.col("sup_bp_code").isNotNull()).select("event_id", F.col("sup_bp_label").alias("label"))
     return A.share_within(b, "event_id", "label").select("event_id", "label", "n", "pct")
 
@@ -108,7 +110,7 @@ def ever_on_drug(spark: SparkSession, root: str, drug: str = "levodopa") -> Data
 def blood_pressure_by_ledd_exposure(spark: SparkSession, root: str, drug: str = "levodopa") -> DataFrame:
     """n, mean and sample deviation of supine systolic pressure per study month,
     for subjects ever on ``drug`` against those never on it."""
-    v = distinct_records(_vitals(spark, root)).where(F.col("syssup").isNotNull())
+    v = distinct_records(_vitals(spark, root).where("syssup IS NOT NULL").select("rec_id", "patno", "event_id", "syssup"))
     v = v.withColumn("months", months_from_baseline("event_id")).where(F.col("months").isNotNull())
     out = A.trend_by_exposure(v, ever_on_drug(spark, root, drug), "patno", "months", "syssup")
     return out.select("months", "exposed", "n", F.col("mean").alias("mean_sys"), F.col("sd").alias("sd_sys"))
@@ -204,7 +206,8 @@ FEATURE_PREVALENCE_SQL = " UNION ALL ".join(
 
 def baseline_parkinsonism_score(spark: SparkSession, root: str, visits=("BL",)) -> DataFrame:
     """Rows per (visit, feature count) at the chosen visits; null features count 0."""
-    f = distinct_records(_features(spark, root)).where(F.col("event_id").isin(list(visits)))
+    f = _features(spark, root).where(F.col("event_id").isin(list(visits)))
+    f = distinct_records(f.select("rec_id", "event_id", *FEATURES))
     scored = f.select("event_id", A.row_score(FEATURES).cast("bigint").alias("score"))
     return scored.groupBy("event_id", "score").agg(F.count(F.lit(1)).alias("n"))
 

@@ -2,8 +2,6 @@
 
 import os
 
-
-
 from pyspark.sql import functions as F
 
 from cohortlake.plans.study import load_study, merge_onto_spine
@@ -12,7 +10,7 @@ from cohortlake.plans.study import load_study, merge_onto_spine
 def test_logs_fan_out_or_reconcile(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     tables = ["subject_characteristics", "motor_assessments", "medical_history"]
-    fanned = load_study(spark, root, modalities=tables)
+    fanned = load_study(spark, root, modalities=tables, consolidate_logs=False)
     one_row = load_study(spark, root, modalities=tables, consolidate_logs=True)
     per_key_fanned = fanned.groupBy("patno", "event_id").agg(F.count_distinct("ledtrt").alias("n"))
     per_key_one = one_row.groupBy("patno", "event_id").agg(F.count_distinct("ledtrt").alias("n"))
@@ -83,9 +81,31 @@ def test_study_merge_equals_a_plain_join_chain(spark, data_dir):
         right = t.toDF(*new).withColumnsRenamed({k: f"r_{k}" for k in on})
         cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"r_{k}")) for k in on])
         out = out.join(right, cond, "left").drop(*[f"r_{k}" for k in on])
-    merged = load_study(spark, root)
+    merged = load_study(spark, root, consolidate_logs=False)
     assert merged.columns == out.columns
     to_text = [F.to_json(F.array_sort(F.map_entries(c))).alias(c) if t.startswith("map") else F.col(f"`{c}`")
                for c, t in merged.dtypes]
     a, b = merged.select(*to_text), out.select(*to_text)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_study_table_is_written_and_logs_do_not_multiply(spark, data_dir, tmp_path):
+    from cohortlake.plans.study import load_study_table
+
+    study = load_study_table(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "study"))
+    back = spark.read.parquet(str(tmp_path / "study"))
+    assert back.columns == study.columns
+    log = back.where("event_id = 'LOG'")
+    assert log.count() == log.select("patno").distinct().count() > 0
+
+
+def test_medical_history_tables_are_written_cleaned(spark, data_dir, tmp_path):
+    from cohortlake.plans.study import medical_history_table_set
+
+    report = medical_history_table_set(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path)).collect()
+    assert {row["table"] for row in report} == {"vital_signs", "parkinsonism_features", "ledd_meds", "concomitant_meds"}
+    written = lambda name: spark.read.parquet(str(tmp_path / name))
+    banded = written("vital_signs")
+    assert banded.where("syssup < 120 AND diasup < 80").select("sup_bp_code").distinct().collect() == [(0,)]
+    assert written("parkinsonism_features").where("featbrady = 2").count() == 0
+    assert written("ledd_meds").where("lower(ledtrt) LIKE '%trihexyphenidyl%'").count() == 0
