@@ -125,3 +125,15 @@ def test_pipeline_keeps_only_what_each_stage_allows(spark, data_dir):
     assert shards.groupBy("text").count().where("count > 1").count() == 0
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_brief_sketches_never_overstate_a_difference():
+    from cohortlake.llm.shingles import brief_sketch
+
+    draw = np.random.default_rng(5)
+    for size in (1, 40, 900, 20000):
+        a = np.unique(draw.integers(0, 1 << 63, size, dtype=np.uint64))
+        b = np.union1d(a[len(a) // 3:], draw.integers(0, 1 << 63, size // 4, dtype=np.uint64))
+        differing = int(np.bitwise_count((brief_sketch(a) ^ brief_sketch(b)).view(np.uint64)).sum())
+        assert differing <= len(np.setxor1d(a, b))
+        assert not (brief_sketch(a) ^ brief_sketch(a)).any()
