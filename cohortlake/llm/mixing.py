@@ -1,8 +1,8 @@
 """Mixing a corpus to target shares of its tokens.
 
 Iterative proportional fitting rakes the token totals of all combinations of source,
-language and topic until each of the three has its target shares. Documents are then
-sampled with the probabilities that follow.
+language and topic until each of the three has its target shares of a wanted total.
+Documents are then sampled with the probabilities that follow.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ ROUNDS = 200
 TOLERANCE = 1e-6
 SEED = 6
 
+# Share of all tokens that the mix keeps.
+KEPT_SHARE = 0.6
 # Values of a column that can have a share of their own; rarer ones are balanced together.
 MAX_VALUES = 200
 # Present shares to this power give the targets: below 1, rare values gain on common ones.
@@ -65,41 +67,62 @@ def smoothed_targets(totals: DataFrame, power: float = SMOOTHING) -> dict[str, d
     return targets
 
 
-def rake(totals: np.ndarray, targets: list[np.ndarray]) -> list[np.ndarray]:
+def wanted_tokens(have: np.ndarray, shares: np.ndarray, total: float) -> np.ndarray:
+    """``total`` dealt out by ``shares``, where no value gets more tokens than it has: what
+    it cannot take goes to the others."""
+    shares = np.where(have > 0, np.maximum(shares, 1e-12), 0)
+    full = have <= 0
+    while not full.all():
+        dealt = shares * (total - have[full].sum()) / shares[~full].sum()
+        more = ~full & (dealt >= have)
+        if not more.any():
+            return np.where(full, have, dealt)
+        full |= more
+    return have
+
+
+def rake(totals: np.ndarray, targets: list[np.ndarray], kept: float = 1.0, most: float = 1e9) -> list[np.ndarray]:
     """Factors for the values of each axis of ``totals`` whose products scale it to the
-    target shares (one array per axis).
+    target shares (one array per axis) of ``kept`` times its sum.
 
-    Shares of values without any tokens are spread over the others. If the targets
-    contradict the empty cells, the result is the fit after the last round.
+    A product above ``most`` counts as ``most``; the other cells make up for it. Shares of
+    values without enough tokens are spread over the others. If the targets contradict the
+    empty cells, the result is the fit after the last round.
     """
     factors = [np.ones(len(target)) for target in targets]
-    if not totals.sum():
+    total = kept * totals.sum()
+    if not total:
         return factors
-    now = totals.astype(float)
+    factors[0] *= kept
+    others = [tuple(i for i in range(totals.ndim) if i != axis) for axis in range(totals.ndim)]
+    wanted = [wanted_tokens(most * totals.sum(axis=rest), target, total) for rest, target in zip(others, targets)]
     for _ in range(ROUNDS):
         worst = 0.0
-        for axis, target in enumerate(targets):
-            rest = tuple(i for i in range(totals.ndim) if i != axis)
-            have = now.sum(axis=rest)
-            wanted = np.where(have > 0, target, 0)
-            wanted = wanted / wanted.sum() if wanted.sum() else have / have.sum()
-            step = np.divide(wanted * totals.sum(), have, out=np.ones_like(have), where=have > 0)
-            worst = max(worst, np.abs(step - 1).max())
+        for axis, rest in enumerate(others):
+            weight = reduce(np.multiply.outer, factors)
+            free = (totals * np.where(weight < most, weight, 0)).sum(axis=rest)
+            full = most * np.where(weight < most, 0, totals).sum(axis=rest)
+            have, goal = free + full, wanted[axis]
+            # Cells at the limit stay there; the rest are scaled to what is left for them.
+            some = (free > 0) & (goal > full)
+            step = np.divide(np.where(some, goal - full, goal), np.where(some, free, have),
+                             out=np.ones_like(have), where=have > 0)
+            worst = max(worst, np.abs(have - goal).max() / total)
             factors[axis] = factors[axis] * step
-            now = now * np.expand_dims(step, rest)
         if worst < TOLERANCE:
             break
     return factors
 
 
 def calibrate(docs: DataFrame, totals: DataFrame, targets: dict[str, dict[str, float]],
-              id_col: str = "doc_id", seed: int = SEED) -> DataFrame:
+              id_col: str = "doc_id", seed: int = SEED, kept: float = KEPT_SHARE) -> DataFrame:
     """``docs`` with ``weight``, ``probability`` and ``kept``.
 
     ``targets`` gives, for each column to balance, the token share of some of its values;
     all others, null included, share the rest in their present proportions. ``totals`` has
-    the tokens of their combinations. The largest weight becomes probability 1, so no
-    document is repeated. A document is kept when a seeded hash of its id, even over 0 to 1,
+    the tokens of their combinations. The weights are such that about ``kept`` of all tokens
+    remain. Where a weight reaches 1 all documents are kept, none is repeated, and the other
+    combinations make up the shares: a rare value never thins out the rest. A document is kept when a seeded hash of its id, even over 0 to 1,
     is below its probability: rows that repeat an id with equal columns share its fate.
     Added columns replace ones of the same name. An empty table stays empty.
 
@@ -113,8 +136,8 @@ def calibrate(docs: DataFrame, totals: DataFrame, targets: dict[str, dict[str, f
     found = np.zeros([len(each) for each in values])
     for cell in totals.groupBy(*groups).agg(F.sum("tokens").alias("tokens")).collect():
         found[tuple(each.index(cell[i]) for i, each in enumerate(values))] = cell["tokens"] or 0
-    factors = rake(found, [np.array([*each.values(), max(0.0, 1 - sum(each.values()))]) for each in targets.values()])
-    top = reduce(np.multiply.outer, factors)[found > 0].max(initial=0) or 1.0
+    factors = rake(found, [np.array([*each.values(), max(0.0, 1 - sum(each.values()))]) for each in targets.values()],
+                   kept, most=1.0)
 
     def factor(name: str, listed: list[str], own: np.ndarray) -> Column:
         pairs = F.create_map(*[F.lit(item) for pair in zip(listed, map(float, own)) for item in pair])
@@ -123,7 +146,7 @@ def calibrate(docs: DataFrame, totals: DataFrame, targets: dict[str, dict[str, f
     weight = reduce(Column.__mul__, [factor(*each) for each in zip(names, values, factors)])
     chance = F.xxhash64(F.lit(seed), F.col(id_col)).bitwiseAND((1 << 52) - 1) / float(1 << 52)
     return docs.withColumn("weight", weight).withColumn(
-        "probability", F.least(F.col("weight") / float(top), F.lit(1.0))).withColumn(
+        "probability", F.least(F.col("weight"), F.lit(1.0))).withColumn(
         "kept", chance < F.col("probability"))
 
 

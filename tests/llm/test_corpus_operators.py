@@ -105,6 +105,14 @@ def test_mix_of_odd_rows(spark):
     assert mix(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_rare_value_does_not_thin_out_the_mix(spark):
+    rows = [(i, "some words here " * 5, "en" if i % 4 else "de", f"s{i % 3}", 1) for i in range(3000)]
+    rare = (3000, "one tiny text", "xx", "new", 1)
+    share = lambda rows: mix(spark.createDataFrame(rows, DOCS)).agg(F.avg("probability")).first()[0]
+    assert share(rows) == pytest.approx(0.6, abs=0.01)
+    assert share([*rows, rare]) == pytest.approx(share(rows), abs=0.01)
+
+
 def test_shards_hold_every_row_once(spark, tmp_path):
     rows = [(i, "x" * (i % 50), None, None, 7) for i in range(333)] + [(5, "twice", None, None, None)] * 2 + [(None,) * 5]
     docs = spark.createDataFrame(rows, DOCS).withColumn("slot", F.lit("old"))
