@@ -3,6 +3,7 @@
 Texts are brought to templates: numbers, units after them and names become typed
 placeholders. Windows of template tokens are hash-joined with those of the benchmark, and
 what stands in the placeholders must map one-to-one between the question and the document.
+Windows are also joined by their plain words, so that copies are found whatever they hold.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from ..sources.tables import read_table, save_table
 WINDOW = 8
 # A leak shares this many windows in a row, thus 13 words, or the whole of a shorter item.
 MIN_WINDOWS = 6
-# Placeholders a window may hold at most; more would match unrelated text.
+# Placeholders a window may hold to be found by its template; more would match unrelated text.
 MAX_SLOTS = 4
 # Benchmark windows up to this number are also written into the scan as a filter.
 MAX_LISTED = 1 << 16
@@ -43,21 +44,24 @@ def template_tokens(words: Column) -> Column:
         .otherwise(F.lower(word))))
 
 
-def _windows(texts: DataFrame, id_col: str, length: int, listed: list[int] | None = None) -> DataFrame:
-    """(id, at, key, words, tokens) of the windows of ``length`` words; with ``listed`` only
-    those whose key is in the list."""
-    key = lambda at: F.xxhash64(F.slice("tokens", at, length))
+def _windows(texts: DataFrame, carried: list[str], length: int, listed: list[int] | None = None) -> DataFrame:
+    """``carried`` and (at, template, plain, words, tokens) of the windows of ``length`` words,
+    where template and plain are the keys of the template tokens and of the lower-case words;
+    with ``listed`` only windows with a key in the list."""
+    key = lambda name, at: F.xxhash64(F.slice(name, at, length))
     starts = F.when(F.size("tokens") >= length, F.sequence(F.lit(1), F.size("tokens") - length + 1))
     if listed is not None:
-        starts = F.filter(starts, lambda at: key(at).isin(listed))
-    cut = lambda at: F.struct(at.alias("at"), key(at).alias("key"), F.slice("words", at, length).alias("words"),
-                              F.slice("tokens", at, length).alias("tokens"))
-    return texts.select(id_col, F.explode(F.transform(starts, cut)).alias("window")).select(id_col, "window.*")
+        starts = F.filter(starts, lambda at: F.exists(
+            F.array(key("tokens", at), key("plain", at)), lambda each: each.isin(listed)))
+    cut = lambda at: F.struct(at.alias("at"), key("tokens", at).alias("template"), key("plain", at).alias("plain"),
+                              F.slice("words", at, length).alias("words"), F.slice("tokens", at, length).alias("tokens"))
+    return texts.select(*carried, F.explode(F.transform(starts, cut)).alias("window")).select(*carried, "window.*")
 
 
 def _split(texts: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
     words = texts.select(F.col(id_col).alias(name), F.split(F.col(text_col), r"\s+").alias("words"))
-    return words.withColumn("tokens", template_tokens(F.col("words")))
+    plain = F.transform("words", lambda word: F.lower(F.btrim(word, F.lit(MARKS))))
+    return words.withColumn("tokens", template_tokens(F.col("words"))).withColumn("plain", plain)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -67,6 +71,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     A leak shares at least six windows of eight template tokens with an item, at the same
     distance, or all of them if the item has fewer; items under eight words must occur whole.
+    Windows with more than four placeholders are only found with equal words. Where values
+    differ, it is thus enough to share six of the other windows, or all if there are fewer.
     A value in the item must always stand for the same value in the document, and the other
     way round. Null and empty texts on either side match nothing. Repeated items and documents
     are each reported once per pair of ids. Other columns are not read.
@@ -84,32 +90,44 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         matches = matches.unionByName(more)
 
     aligned = matches.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.countDistinct("item_at").alias("n_windows"), F.min("at").alias("at"), F.first("needed").alias("needed"),
+        F.collect_set(F.struct("item_at", "by_template")).alias("shared"), F.min("at").alias("at"),
+        F.first("needed").alias("needed"), F.first("needed_by_template").alias("needed_by_template"),
         F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
     one_to_one = lambda side: F.size(F.array_distinct(F.col(f"slots.{side}"))) == F.size("slots")
     changed = F.exists("slots", lambda slot: slot["item"] != slot["doc"])
-    leaks = aligned.where((F.col("n_windows") >= F.col("needed")) & one_to_one("item") & one_to_one("doc"))
+    n_by_template = F.size(F.filter("shared", lambda window: window["by_template"]))
+    enough = (F.col("n_windows") >= F.col("needed")) | (
+        (F.col("needed_by_template") > 0) & (n_by_template >= F.col("needed_by_template")))
+    leaks = aligned.withColumn("n_windows", F.size("shared")).where(enough & one_to_one("item") & one_to_one("doc"))
     return leaks.groupBy("doc_id", "item_id").agg(
         F.min("at").alias("at"), F.max("n_windows").alias("n_windows"), F.min(changed).alias("changed"))
 
 
 def _matches(texts: DataFrame, items: DataFrame, length: int) -> DataFrame:
     """Windows of ``length`` that documents share with items, with the values in their slots."""
-    slots = F.size(F.filter("tokens", lambda token: token.isin(NUMBER, UNIT, NAME)))
+    few_slots = lambda tokens: F.size(F.filter(tokens, lambda token: token.isin(NUMBER, UNIT, NAME))) <= MAX_SLOTS
+    n_windows = F.size("tokens") - length + 1
+    n_by_template = F.size(F.filter(F.sequence(F.lit(1), n_windows), lambda at: few_slots(F.slice("tokens", at, length))))
+    items = items.withColumn("needed", F.least(n_windows, F.lit(MIN_WINDOWS))).withColumn(
+        "needed_by_template", F.least(n_by_template, F.lit(MIN_WINDOWS)))
+    keys = F.when(F.col("by_template"), F.array_distinct(F.array("template", "plain"))).otherwise(F.array("plain"))
     of_items = save_table(
-        _windows(items, "item_id", length).where(slots <= MAX_SLOTS)
-        .join(items.select("item_id", F.least(F.size("words") - length + 1, F.lit(MIN_WINDOWS)).alias("needed")), "item_id")
-        .select("item_id", "key", "needed", F.col("at").alias("item_at"), F.col("words").alias("item_words")),
+        _windows(items, ["item_id", "needed", "needed_by_template"], length)
+        .withColumn("by_template", few_slots("tokens"))
+        .select("item_id", F.explode(keys).alias("key"), "needed", "needed_by_template", "by_template",
+                F.col("at").alias("item_at"), F.col("words").alias("item_words")),
         "benchmark-windows")
     n = of_items.count()
     listed = [row[0] for row in of_items.select("key").distinct().collect()] if n <= MAX_LISTED else None
-    of_docs = _windows(texts, "doc_id", length, listed)
+    of_docs = _windows(texts, ["doc_id"], length, listed).withColumn(
+        "key", F.explode(F.array_distinct(F.array("template", "plain"))))
     pair = F.zip_with("item_words", "words", lambda item, doc: F.struct(
-        F.btrim(item, F.lit(MARKS)).alias("item"), F.btrim(doc, F.lit(MARKS)).alias("doc")))
+        F.lower(F.btrim(item, F.lit(MARKS))).alias("item"), F.lower(F.btrim(doc, F.lit(MARKS))).alias("doc")))
     filled = F.filter(F.zip_with("tokens", pair, lambda token, both: F.when(
         token.isin(NUMBER, UNIT, NAME), both)), lambda both: both.isNotNull())
     joined = of_docs.join(F.broadcast(of_items) if n <= MAX_BROADCAST else of_items, "key")
-    return joined.select("doc_id", "item_id", "at", "item_at", "needed", filled.alias("slots"))
+    return joined.select("doc_id", "item_id", "at", "item_at", "needed", "needed_by_template",
+                         "by_template", filled.alias("slots"))
 
 
 def leaked_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -86,6 +86,26 @@ def test_leaked_questions(spark):
     assert find_leaks(docs.limit(0), items).count() == find_leaks(docs, items.limit(0)).count() == 0
 
 
+def leaks_of(spark, pairs):
+    """For each (question, document) whether the question is found, and found changed."""
+    items = spark.createDataFrame([(i, item) for i, (item, _) in enumerate(pairs)], "item_id int, text string")
+    docs = spark.createDataFrame([(i, doc) for i, (_, doc) in enumerate(pairs)], "doc_id int, text string")
+    found = {row["doc_id"]: row["changed"] for row in find_leaks(docs, items).where("doc_id = item_id").collect()}
+    return [found.get(i) for i in range(len(pairs))]
+
+
+def test_leaked_questions_full_of_numbers(spark):
+    short = "Sort 8 3 9 1 7 in ascending order."
+    long = "which of these numbers is the largest one here: 4 8 15 16 23 42 99 and 7"
+    assert leaks_of(spark, [
+        (short, f"Exercise one. {short} Then rest."),
+        (short, "Exercise one. Sort 8 3 9 1 6 in descending order. Then rest."),
+        (long, f"so {long} indeed"),
+        (long, "so " + long.replace("15 16 23 42", "51 61 32 24") + " indeed"),
+        ("add 1 2 3 4 5 6 7 8 9 10 11 12 13 14 to the list", "we count 1 2 3 4 5 6 7 8 9 and stop"),
+    ]) == [False, None, False, True, None]
+
+
 def test_raking_meets_all_targets():
     totals = np.random.default_rng(6).random((4, 3, 2)) + 0.1
     targets = [np.array([0.1, 0.2, 0.3, 0.4]), np.array([0.5, 0.3, 0.2]), np.array([0.7, 0.3])]
