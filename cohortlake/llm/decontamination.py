@@ -26,21 +26,38 @@ MAX_BROADCAST = 1 << 18
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 UNITS = ["%", "percent", "cm", "m", "km", "mm", "inches", "feet", "miles", "g", "kg", "mg", "pounds", "l", "ml",
          "seconds", "minutes", "hours", "days", "weeks", "months", "years", "dollars", "euros", "cents"]
+# Words that are no names when capitalised, as they often start a sentence.
+COMMON = """
+a about after again all also although among an and another any are as assume at because before both but by calculate
+can choose compare complete compute consider could define describe determine did do does draw during each either
+estimate evaluate every everyone explain find first for from given had has have he her here his how however i if
+imagine in instead is it its last later let list look many may more most must my name next no none not now of on once
+one only or other our over please prove read second select she should show similarly simplify since so solve some
+sort sum suppose that the their then there therefore these they this those three through thus to today together two
+under until use using was we were what when where whether which while who whom whose why will with within without
+would write yes yet you your
+aber als am auf aus bei das dass dem den der des die durch ein eine einem einen einer er es für hat ich ihr im ist man
+mit nach nicht oder sie sind und viele vom von wann warum was welche welcher welches wenn wer wie wir wo zu zum zur
+au aux avec ce ces cette combien comment dans de deux du elle elles en est et il ils je la le les leur mais nous où par
+pour pourquoi quand que quel quelle quelles quels qui sa se ses son sont sur un une vous
+al como con cómo cuando cuándo cuál cuáles cuánto cuánta cuántos cuántas del dónde el ella ellos entre era es esta este
+esto hay las lo los más no para pero por qué quién según ser si sin sobre su sus también una uno unos y ya
+""".split()
 MARKS = ".,;:!?\"'()[]"
 
 
 def template_tokens(words: Column) -> Column:
     """Template token of each word: lower-case without punctuation around it, or a placeholder.
-    Names are capitalised words inside a sentence that go on in lower case."""
+    Names are capitalised words that go on in lower case and are not common; what stands
+    around a word does not matter, so that a question reads the same in every text."""
 
     bare = F.transform(words, lambda word: F.btrim(word, F.lit(MARKS)))
     number = lambda text: text.between("0", "9~")
     before = lambda texts, at: F.when(at > 0, F.element_at(texts, at))
-    inside = lambda at: ~F.substring(before(words, at), -1, 1).isin(".", "!", "?", ":")
     return F.transform(bare, lambda word, at: (
         F.when(number(word), NUMBER)
         .when(word.isin(UNITS) & number(before(bare, at)), UNIT)
-        .when(word.between("A", "Z~") & inside(at) & (F.upper(word) != word), NAME)
+        .when(word.between("A", "Z~") & (F.upper(word) != word) & ~F.lower(word).isin(COMMON), NAME)
         .otherwise(F.lower(word))))
 
 

@@ -106,6 +106,16 @@ def test_leaked_questions_full_of_numbers(spark):
     ]) == [False, None, False, True, None]
 
 
+def test_leaked_questions_that_start_with_a_name(spark):
+    apples = "Tom has 5 apples. Anna has 3 more apples than Tom. Ben has twice as many as Anna. How many apples do they have?"
+    renamed = apples.replace("Tom", "Max").replace("Anna", "Lucy").replace("Ben", "Paul")
+    capital = "What is the capital city of the state of Ohio?"
+    assert leaks_of(spark, [
+        (apples, renamed), (apples, f"Some heading\n{renamed}"), (apples, renamed.replace("than Max", "than Paul")),
+        (capital, f"Geography quiz\n{capital} Columbus."), (capital, capital.lower()),
+    ]) == [True, True, None, False, False]
+
+
 def test_raking_meets_all_targets():
     totals = np.random.default_rng(6).random((4, 3, 2)) + 0.1
     targets = [np.array([0.1, 0.2, 0.3, 0.4]), np.array([0.5, 0.3, 0.2]), np.array([0.7, 0.3])]
