@@ -43,6 +43,8 @@ pour pourquoi quand que quel quelle quelles quels qui sa se ses son sont sur un
 al como con cómo cuando cuándo cuál cuáles cuánto cuánta cuántos cuántas del dónde el ella ellos entre era es esta este
 esto hay las lo los más no para pero por qué quién según ser si sin sobre su sus también una uno unos y ya
 """.split()
+# May stand before the digits of a number.
+SIGNS = "$€£¥+-\u2212±"
 MARKS = ".,;:!?\"'()[]"
 
 
@@ -52,7 +54,7 @@ def template_tokens(words: Column) -> Column:
     around a word does not matter, so that a question reads the same in every text."""
 
     bare = F.transform(words, lambda word: F.btrim(word, F.lit(MARKS)))
-    number = lambda text: text.between("0", "9~")
+    number = lambda text: F.ltrim(text, F.lit(SIGNS)).between("0", "9~")
     before = lambda texts, at: F.when(at > 0, F.element_at(texts, at))
     return F.transform(bare, lambda word, at: (
         F.when(number(word), NUMBER)

@@ -116,6 +116,13 @@ def test_leaked_questions_that_start_with_a_name(spark):
     ]) == [True, True, None, False, False]
 
 
+def test_leaked_questions_with_other_amounts(spark):
+    prices = ("a shop sells a coat for $25 and a hat for €8.50 while the scarf is -$5 off, "
+              "so how much do all three cost?")
+    other = prices.replace("$25", "$310").replace("€8.50", "€99").replace("-$5", "-$12")
+    assert leaks_of(spark, [(prices, other), (prices, prices), (prices, prices.replace("$25", "€25"))]) == [True, False, True]
+
+
 def test_raking_meets_all_targets():
     totals = np.random.default_rng(6).random((4, 3, 2)) + 0.1
     targets = [np.array([0.1, 0.2, 0.3, 0.4]), np.array([0.5, 0.3, 0.2]), np.array([0.7, 0.3])]
