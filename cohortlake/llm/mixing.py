@@ -9,21 +9,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.merge import broadcast_if_small, full_join
 from ..sources.tables import read_table, save_table
 
-OTHER = "(other)"
-ROUNDS = 200
-TOLERANCE = 1e-6
+ROUNDS = 20
+TOLERANCE = 3e-5  # of the kept tokens, for each value
 SEED = 6
 
 # Share of all tokens that the mix keeps.
 KEPT_SHARE = 0.6
-# Values of a column that can have a share of their own; rarer ones are balanced together.
-MAX_VALUES = 200
 # Present shares to this power give the targets: below 1, rare values gain on common ones.
 SMOOTHING = 0.9
 
@@ -53,101 +50,86 @@ def token_totals(docs: DataFrame, columns: list[str], tokens: str = "n_tokens")
     return save_table(docs.groupBy(*columns).agg(F.sum(tokens).alias("tokens")), "token-totals")
 
 
-def smoothed_targets(totals: DataFrame, power: float = SMOOTHING) -> dict[str, dict[str, float]]:
-    """Target token shares for :func:`calibrate`: each value's present share to ``power``."""
+def smoothed_targets(totals: DataFrame, power: float = SMOOTHING) -> dict[str, DataFrame]:
+    """Target token shares for :func:`rake`: each value's present share to ``power``."""
     targets = {}
     for column in [name for name in totals.columns if name != "tokens"]:
-        found = totals.groupBy(column).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
-        total = found.agg(F.sum("tokens")).first()[0] or 1
-        largest = found.where(F.col(column).isNotNull()).orderBy(F.desc("tokens"), column).limit(MAX_VALUES).collect()
-        shares = {row[0]: (row[1] / total) ** power for row in largest}
-        left = max(0.0, 1 - sum(row[1] for row in largest) / total) ** power
-        whole = sum(shares.values()) + left
-        targets[column] = {value: share / whole for value, share in shares.items()}
+        found = totals.groupBy(column).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("share"))
+        whole = found.agg(F.sum("share")).first()[0] or 1.0
+        targets[column] = found.withColumn("share", F.col("share") / whole)
     return targets
 
 
-def wanted_tokens(have: np.ndarray, shares: np.ndarray, total: float) -> np.ndarray:
-    """``total`` dealt out by ``shares``, where no value gets more tokens than it has: what
-    it cannot take goes to the others."""
-    shares = np.where(have > 0, np.maximum(shares, 1e-12), 0)
-    full = have <= 0
-    while not full.all():
-        dealt = shares * (total - have[full].sum()) / shares[~full].sum()
-        more = ~full & (dealt >= have)
-        if not more.any():
-            return np.where(full, have, dealt)
-        full |= more
-    return have
-
-
-def rake(totals: np.ndarray, targets: list[np.ndarray], kept: float = 1.0, most: float = 1e9) -> list[np.ndarray]:
-    """Factors for the values of each axis of ``totals`` whose products scale it to the
-    target shares (one array per axis) of ``kept`` times its sum.
-
-    A product above ``most`` counts as ``most``; the other cells make up for it. Shares of
-    values without enough tokens are spread over the others. If the targets contradict the
-    empty cells, the result is the fit after the last round.
+def wanted_tokens(totals: DataFrame, column: str, target: DataFrame, total: float) -> DataFrame:
+    """(``column``, wanted): ``total`` dealt out by the shares in ``target``, where no value gets
+    more tokens than it has: what it cannot take goes to the others. Values without a share
+    divide what the shares leave of 1 in their present proportions."""
+    have = totals.groupBy(column).agg(F.sum("tokens").alias("have"))
+    values = save_table(full_join(have, target.select(column, "share"), [column], "left"), "mix-values")
+    listed, unlisted = values.agg(F.sum("share"), F.sum(F.when(F.col("share").isNull(), F.col("have")))).first()
+    left = max(0.0, 1 - (listed or 0.0)) / (unlisted or 1)
+    share = F.coalesce("share", F.col("have") * left)
+    level, before = 0.0, None
+    while True:
+        full = F.col("have") <= share * level
+        now = values.agg(F.sum(F.when(full, F.col("have"))), F.sum(F.when(~full, share))).first()
+        if now == before or not now[1]:
+            return values.select(column, F.least(F.col("have"), share * level).alias("wanted"))
+        level, before = (total - (now[0] or 0)) / now[1], now
+
+
+def rake(totals: DataFrame, targets: dict[str, DataFrame], kept: float = KEPT_SHARE) -> DataFrame:
+    """``totals`` with the ``weight`` of every combination, such that ``kept`` of all tokens
+    remain and each column of ``targets`` has its target shares of them.
+
+    Weights from 1 on count as 1; the other combinations make up for it. If the targets
+    contradict each other, the result is the fit when rounds no longer improve it. Every
+    value has a factor of its own, and the driver receives only sums.
     """
-    factors = [np.ones(len(target)) for target in targets]
-    total = kept * totals.sum()
+    total = kept * (totals.agg(F.sum("tokens")).first()[0] or 0)
+    cells = totals.withColumn("weight", F.lit(float(kept)))
     if not total:
-        return factors
-    factors[0] *= kept
-    others = [tuple(i for i in range(totals.ndim) if i != axis) for axis in range(totals.ndim)]
-    wanted = [wanted_tokens(most * totals.sum(axis=rest), target, total) for rest, target in zip(others, targets)]
+        return cells
+    for i, (name, target) in enumerate(targets.items()):
+        wanted = wanted_tokens(totals, name, target, total).withColumnRenamed("wanted", f"wanted{i}")
+        cells = save_table(full_join(cells, wanted, [name], "left"), "mix-cells")
+    weight, tokens, last = F.col("weight"), F.col("tokens"), float("inf")
     for _ in range(ROUNDS):
-        worst = 0.0
-        for axis, rest in enumerate(others):
-            weight = reduce(np.multiply.outer, factors)
-            free = (totals * np.where(weight < most, weight, 0)).sum(axis=rest)
-            full = most * np.where(weight < most, 0, totals).sum(axis=rest)
-            have, goal = free + full, wanted[axis]
-            # Cells at the limit stay there; the rest are scaled to what is left for them.
-            some = (free > 0) & (goal > full)
-            step = np.divide(np.where(some, goal - full, goal), np.where(some, free, have),
-                             out=np.ones_like(have), where=have > 0)
-            worst = max(worst, np.abs(have - goal).max() / total)
-            factors[axis] = factors[axis] * step
-        if worst < TOLERANCE:
+        offs = []
+        for i, name in enumerate(targets):
+            sums = cells.groupBy(name).agg(
+                F.first(f"wanted{i}").alias("goal"), F.sum(F.when(weight < 1, tokens * weight).otherwise(0.0)).alias("free"),
+                F.sum(F.when(weight < 1, 0).otherwise(tokens)).alias("full"))
+            goal, free, full = F.col("goal"), F.col("free"), F.col("full")
+            # Combinations kept whole stay so; the rest are scaled to what is left for them.
+            step = F.when((free > 0) & (goal > full), (goal - full) / free).when(
+                free + full > 0, goal / (free + full)).otherwise(1.0)
+            steps = sums.select(name, step.alias("step"), F.abs(free + full - goal).alias(f"off{i}"))
+            cells = save_table(full_join(cells.drop(f"off{i}"), steps, [name], "left")
+                               .withColumn("weight", weight * F.col("step")).drop("step"), "mix-cells")
+            offs.append(F.max(f"off{i}"))
+        worst = max(cells.agg(*offs).first())
+        if worst < TOLERANCE * total or worst > 0.99 * last:
             break
-    return factors
+        last = worst
+    return cells.select(*totals.columns, "weight")
 
 
-def calibrate(docs: DataFrame, totals: DataFrame, targets: dict[str, dict[str, float]],
-              id_col: str = "doc_id", seed: int = SEED, kept: float = KEPT_SHARE) -> DataFrame:
+def calibrate(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", seed: int = SEED) -> DataFrame:
     """``docs`` with ``weight``, ``probability`` and ``kept``.
 
-    ``targets`` gives, for each column to balance, the token share of some of its values;
-    all others, null included, share the rest in their present proportions. ``totals`` has
-    the tokens of their combinations. The weights are such that about ``kept`` of all tokens
-    remain. Where a weight reaches 1 all documents are kept, none is repeated, and the other
-    combinations make up the shares: a rare value never thins out the rest. A document is kept when a seeded hash of its id, even over 0 to 1,
-    is below its probability: rows that repeat an id with equal columns share its fate.
-    Added columns replace ones of the same name. An empty table stays empty.
-
-    The driver receives at most one cell for each combination of listed values, whatever
-    the size of the corpus.
+    ``weights`` has the weight of each combination of values, as from :func:`rake`. Where a
+    weight reaches 1 all documents are kept and none is repeated: a rare value never thins out
+    the rest. A document is kept when a seeded hash of its id, even over 0 to 1, is below its
+    probability: rows that repeat an id with equal columns share its fate. Added columns
+    replace ones of the same name. An empty table stays empty.
     """
-    names = list(targets)
-    values = [[*shares, OTHER] for shares in targets.values()]
-    groups = [F.when(F.col(name).isin(list(shares)), F.col(name)).otherwise(OTHER).alias(f"group{i}")
-              for i, (name, shares) in enumerate(targets.items())]
-    found = np.zeros([len(each) for each in values])
-    for cell in totals.groupBy(*groups).agg(F.sum("tokens").alias("tokens")).collect():
-        found[tuple(each.index(cell[i]) for i, each in enumerate(values))] = cell["tokens"] or 0
-    factors = rake(found, [np.array([*each.values(), max(0.0, 1 - sum(each.values()))]) for each in targets.values()],
-                   kept, most=1.0)
-
-    def factor(name: str, listed: list[str], own: np.ndarray) -> Column:
-        pairs = F.create_map(*[F.lit(item) for pair in zip(listed, map(float, own)) for item in pair])
-        return F.coalesce(F.try_element_at(pairs, F.col(name)), F.lit(float(own[-1])))
-
-    weight = reduce(Column.__mul__, [factor(*each) for each in zip(names, values, factors)])
+    names = [name for name in weights.columns if name not in ("tokens", "weight")]
+    docs = docs.drop("weight", "probability", "kept")
     chance = F.xxhash64(F.lit(seed), F.col(id_col)).bitwiseAND((1 << 52) - 1) / float(1 << 52)
-    return docs.withColumn("weight", weight).withColumn(
-        "probability", F.least(F.col("weight"), F.lit(1.0))).withColumn(
-        "kept", chance < F.col("probability"))
+    weighted = full_join(docs, broadcast_if_small(weights.select(*names, "weight")), names, "left")
+    return weighted.select(*docs.columns, "weight").withColumn(
+        "probability", F.least(F.col("weight"), F.lit(1.0))).withColumn("kept", chance < F.col("probability"))
 
 
 def mix(docs: DataFrame) -> DataFrame:
@@ -156,7 +138,7 @@ def mix(docs: DataFrame) -> DataFrame:
     rows = docs.withColumn("topic", topic_of(F.coalesce("text", F.lit("")))).withColumn(
         "n_tokens", token_count(F.col("text")))
     totals = token_totals(rows, ["source", "lang", "topic"])
-    return calibrate(rows, totals, smoothed_targets(totals))
+    return calibrate(rows, rake(totals, smoothed_targets(totals)))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -123,16 +123,27 @@ def test_leaked_questions_with_other_amounts(spark):
     assert leaks_of(spark, [(prices, other), (prices, prices), (prices, prices.replace("$25", "€25"))]) == [True, False, True]
 
 
-def test_raking_meets_all_targets():
+def test_raking_meets_all_targets(spark):
     totals = np.random.default_rng(6).random((4, 3, 2)) + 0.1
     targets = [np.array([0.1, 0.2, 0.3, 0.4]), np.array([0.5, 0.3, 0.2]), np.array([0.7, 0.3])]
-    a, b, c = rake(totals, targets)
-    fitted = totals * a[:, None, None] * b[:, None] * c
+    cells = spark.createDataFrame([(*map(int, at), float(n)) for at, n in np.ndenumerate(totals)],
+                                  "a int, b int, c int, tokens double")
+    tables = {name: spark.createDataFrame([*enumerate(map(float, target))], f"{name} int, share double")
+              for name, target in zip("abc", targets)}
+    fitted = np.zeros_like(totals)
+    for a, b, c, tokens, weight in rake(cells, tables, kept=0.1).collect():
+        fitted[a, b, c] = tokens * weight
     for axis, target in enumerate(targets):
-        shares = fitted.sum(axis=tuple({0, 1, 2} - {axis})) / totals.sum()
+        shares = fitted.sum(axis=tuple({0, 1, 2} - {axis})) / (0.1 * totals.sum())
         assert shares == pytest.approx(target, abs=1e-4)
 
 
+def test_equal_sources_have_equal_weights(spark):
+    rows = [(i, "some words here", "en", f"s{i % 500}", 1) for i in range(1000)]
+    found = mix(spark.createDataFrame(rows, DOCS)).agg(F.min("weight"), F.max("weight")).first()
+    assert found[0] == pytest.approx(found[1]) == pytest.approx(0.6)
+
+
 def test_mix_of_odd_rows(spark):
     rows = [(i, "some words here", "en" if i % 4 else "de", None if i % 7 else "s", 1) for i in range(400)] + [(None,) * 5]
     found = mix(spark.createDataFrame(rows, DOCS))
