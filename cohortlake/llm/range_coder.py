@@ -1,7 +1,7 @@
 """Range coding of token ids, many blocks at a time.
 
-Each block starts from an empty model, so it can be read on its own. Three predictions of the
-next id are mixed: the id that last followed the same two ids (order 2), the one that last
+Each block starts from an empty model, so it can be read on its own. Three guesses at the
+next id are offered, not mixed: the id that last followed the same two ids (order 2), the one that last
 followed the same id (order 1), and how common each upper byte of an id is (order 0). They
 share one table of adaptive frequencies, which drives the arithmetic coder: a block in which
 predictions often hold spends little on them. All blocks of a batch advance together, one id
