@@ -57,6 +57,10 @@ def normalized(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
+# Nearly equal values can be rounded to neighbouring steps of 1e-6.
+TOLERANCE = 1.001e-6
+
+
 def _close(a, b):
     if a == b:
         return True
@@ -65,7 +69,7 @@ def _close(a, b):
     for x, y in zip(a, b):
         if x == y:
             continue
-        if x[0] == "f" and y[0] == "f" and abs(x[1] - y[1]) <= 1e-6 * max(1.0, abs(x[1]), abs(y[1])):
+        if x[0] == "f" and y[0] == "f" and abs(x[1] - y[1]) <= TOLERANCE * max(1.0, abs(x[1]), abs(y[1])):
             continue
         return False
     return True
