@@ -198,8 +198,9 @@ def lab_test_features(
     """Long metric values of a clinical-laboratory export: per (subject, visit)
     and feature ``<prefix>_<code>_<name>_<METRIC>``, the first non-null value
     of each metric in file order. Code and name are stripped and spaces in
-    the name become ``_``. Values are numbers; with ``value_type="string"``
-    they stay as given (results such as 'Negative').
+    the name become ``_``; a missing one is ``nan``. Values are numbers; with
+    ``value_type="string"`` text stays as given (results such as 'Negative')
+    and numbers are rendered in shortest form.
 
     Output: patno, event_id, feature, value.
     """
@@ -207,8 +208,11 @@ def lab_test_features(
     order = list(order)
     if len(order) == 2:
         keyed, order = with_file_order(keyed, order[0], order[1], "__ord"), ["__ord"]
+    if value_type == "string":
+        keyed = keyed.withColumns({m: to_text(m, keyed.schema[m].dataType) for m in metrics})
+    part = lambda text: F.coalesce(text, F.lit("nan"))
     feature = F.concat_ws(
-        "_", F.lit(feature_prefix), strip_ws(code), F.regexp_replace(strip_ws(name), " ", "_")
+        "_", F.lit(feature_prefix), part(strip_ws(code)), part(F.regexp_replace(strip_ws(name), " ", "_"))
     )
     long = pivot_metrics(keyed, [subject, visit], feature, metrics, order, value_type=value_type)
     return long.select(_q(subject).alias("patno"), _q(visit).alias("event_id"), "feature", "value")

@@ -78,3 +78,19 @@ DOUBLE_COLUMNS = {
     "vital_signs": {"wgtkg", "htcm", "tempc"},
     "ledd_meds": {"leddstrmg", "leddose", "leddosfrq"},
 }
+
+# Columns that hold whole numbers in every export table that has them; all others but the double
+# columns are text.
+WHOLE_NUMBERS = {
+    "rec_id", "cohort", "sex", "nupsourc", "bparm", "syssup", "diasup", "hrsup", "sysstnd", "diastnd", "hrstnd", "cmindc",
+    "projectid", "assay_index", "src_row", "code",
+}
+WHOLE_NUMBER_PREFIXES = ("np1", "np2", "mca", "feat")
+DOUBLES = {"missingfreq", "missing_freq", "lod", "npx", "lsilorng", "lsihirng", "abnorm"}.union(*DOUBLE_COLUMNS.values())
+
+
+def declared_type(column: str) -> str:
+    """Type of a column of the export tables, by its name."""
+    if column in DOUBLES:
+        return "double"
+    return "bigint" if column in WHOLE_NUMBERS or column.startswith(WHOLE_NUMBER_PREFIXES) else "string"

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from cohortlake.plans.biospecimen import ALL_SOURCES, known_sources, source_cells, write_source_cells
 from cohortlake.plans.assays import SOURCE_ORDER, matrix_by_source, merge_biospecimen_sources, pick_sources
 
 
@@ -49,3 +50,16 @@ def test_checked_rows_are_split_between_accepted_and_quarantine(spark, data_dir,
     assert accepted.columns == source.columns
     assert quarantine.where(F.col("reason").isNull() | (F.col("status") != "rejected")).count() == 0
     assert accepted.exceptAll(source).count() == 0
+
+
+def test_all_sources_skip_unknown_names_and_report(spark, data_dir, tmp_path):
+    """Nothing is read where no source is left; each written source is reported."""
+    procedures = spark.createDataFrame([("1", "BL", "a", None)], "patno string, event_id string, type string, plateid string")
+    cells = lambda **choice: source_cells(None if "include" in choice else procedures, None, None, None, procedures, **choice)
+    assert known_sources(include=["standard_files", "nothing"]) == ["standard_files"]
+    empty = write_source_cells(cells(exclude=ALL_SOURCES), str(tmp_path / "empty"))
+    assert empty.columns == ["patno", "event_id", "column", "value"] and empty.count() == 0
+    found = write_source_cells(cells(include=["standard_files", "nothing"]), str(tmp_path / "one"))
+    assert sorted(map(tuple, found.collect())) == [("1", "BL", "standard_files_plateid", None), ("1", "BL", "standard_files_type", "a")]
+    report = spark.read.parquet(str(tmp_path / "one" / "report")).first()
+    assert (report["source"], report["n_rows"], report["n_visits"], report["surplus_rows"]) == ("standard_files", 2, 1, 0)
