@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from ..sources.tables import read_table, save_table
+from .batches import small_batches
 from .bloom import build_filter, may_contain
 from .components import connected_components
 from .shingles import BRIEF_WORDS, FACTORS, brief_sketch, least_difference, mix, parity_sketch, shingle_set
@@ -31,6 +32,7 @@ KEY_BITS = 40  # of a shingle's hash, for telling whether it is frequent
 CHUNK = 1 << 20  # shingles counted at a time
 BUCKET_KEYS = 1 << 22  # expected in one group when counts are added up
 NO_ID = -(1 << 63)
+PART_PAIRS = 256  # comparisons with one document in one place
 SLICE = 500  # documents turned into sets at a time, which bounds a Python worker's memory
 
 DESCRIBED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("copy_of", pa.int64()),
@@ -203,16 +205,20 @@ def _may_link(size: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The (a, b) of rows whose shingle sets link."""
-
-    def link(x: pa.Scalar, y: pa.Scalar) -> bool:
-        x, y = np.frombuffer(x.as_buffer(), dtype=np.uint64), np.frombuffer(y.as_buffer(), dtype=np.uint64)
-        shared = len(np.intersect1d(x, y, assume_unique=True))
-        return 100 * shared >= SHARED_PERCENT * (len(x) + len(y) - shared)
-
-    for batch in batches:
-        found = [link(x, y) for x, y in zip(batch["set_a"], batch["set_b"])]
-        yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
+    """The (a, b) whose shingle sets link. Rows come by ``a`` and part; the first of each part
+    holds the set of ``a`` itself, the others those it is compared with."""
+    own = np.zeros(0, dtype=np.uint64)
+    for part in _slices(batches):
+        found = []
+        for a, b, shingles in zip(part["a"].to_pylist(), part["b"].to_pylist(), part["shingles"]):
+            other = np.frombuffer(shingles.as_buffer(), dtype=np.uint64)
+            if b is None:
+                own = other.copy()
+                continue
+            shared = len(np.intersect1d(own, other, assume_unique=True))
+            if 100 * shared >= SHARED_PERCENT * (len(own) + len(other) - shared):
+                found.append((a, b))
+        yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*found)] or [pa.array([], pa.int64())] * 2, ["a", "b"])
 
 
 def _shingle_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,9 +239,17 @@ def _verified(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataFr
     wanted = possible.select("a").union(possible.select("b")).distinct().toDF("doc_id")
     table = build_filter(wanted, "doc_id")
     sets = docs.where(may_contain(docs.sparkSession, table, F.col("doc_id"))).mapInArrow(
-        _shingle_bytes, "doc_id long, shingles binary").join(wanted, "doc_id", "left_semi")
-    both = possible.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
-    return both.mapInArrow(_linked, "a long, b long")
+        _shingle_bytes, "doc_id long, shingles binary")
+    # A document may be compared with very many others. These are dealt to parts of bounded
+    # size, and its own set is sent to each part once.
+    parts = possible.groupBy("a").agg(F.ceil(F.count("*") / PART_PAIRS).cast("int").alias("parts"))
+    others = possible.join(parts, "a").select(
+        F.col("b").alias("doc_id"), "a", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"), "b")
+    itself = parts.select(F.col("a").alias("doc_id"), "a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                          F.lit(None).cast("long").alias("b"))
+    compared = others.unionByName(itself).join(sets, "doc_id").select("a", "part", "b", "shingles")
+    return compared.repartition("a", "part").sortWithinPartitions("a", "part", F.asc_nulls_first("b")).mapInArrow(
+        _linked, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -251,6 +265,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     repeat an id are one document to the links; rows without an id link with nothing and have
     a null component. Other columns are not read.
     """
+    with small_batches(docs.sparkSession):
+        return _grouped(docs, id_col, text_col)
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.coalesce(F.col(id_col), F.lit(NO_ID)).cast("long").alias("doc_id"),
                        F.col(text_col).alias("text"))
