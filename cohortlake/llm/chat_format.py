@@ -14,10 +14,12 @@ from urllib.parse import quote, unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # A conversation longer than this is rendered as several consecutive parts.
 PART_CHARS = 1 << 20
 
+NO_ID = -(1 << 63)
 CONTROL = re.compile(r"\\*</?turn")
 ESCAPED = re.compile(r"\\(\\*</?turn)")
 TURN = re.compile(r"<turn ([^>\n]*)>\n(.*?)\n</turn>\n", re.DOTALL)
@@ -88,10 +90,15 @@ def format_conversations(events: DataFrame) -> DataFrame:
     ``regenerate`` discards it; null text adds nothing. A message has the last role given,
     or an empty one. Turn marks inside texts are escaped reversibly. Conversations over
     about a million characters come in several parts, so that only a part is ever in memory.
+    Events without a conv_id are one conversation, whose conv_id is null. Events of a message with
+    equal ``seq`` follow each other by event, role and text.
     """
     columns = ["conv_id", "message", "event", "role", "text"]
-    ordered = events.repartition("conv_id").sortWithinPartitions("conv_id", "message", "seq")
-    return ordered.select(*columns).mapInPandas(_render, RENDERED)
+    # A null would turn a batch's ids into inexact floats.
+    known = events.withColumns({name: F.coalesce(F.col(name), F.lit(NO_ID)).cast("long") for name in ("conv_id", "message")})
+    ordered = known.repartition("conv_id").sortWithinPartitions("conv_id", "message", "seq", "event", "role", "text")
+    rendered = ordered.select(*columns).mapInPandas(_render, RENDERED)
+    return rendered.withColumn("conv_id", F.when(F.col("conv_id") != NO_ID, F.col("conv_id")))
 
 
 def read_turns(text: str) -> list[tuple[str, str]]:
@@ -127,5 +134,7 @@ def conversation_digests(rendered: DataFrame) -> DataFrame:
     """What a reader finds in rendered conversations, one row each: the number of turns, a
     digest of all roles and texts, length and digest of the text under the loss, and the
     rendered length."""
-    ordered = rendered.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.select("conv_id", "text", "loss").mapInPandas(_digest, DIGESTS)
+    known = rendered.withColumn("conv_id", F.coalesce("conv_id", F.lit(NO_ID)))
+    ordered = known.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    digests = ordered.select("conv_id", "text", "loss").mapInPandas(_digest, DIGESTS)
+    return digests.withColumn("conv_id", F.when(F.col("conv_id") != NO_ID, F.col("conv_id")))

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from ..session import shared_dir
 from ..sources.tables import read_table
+from .batches import small_batches
 from .range_coder import BLOCK, decode_blocks, encode_blocks, split_blocks
 
 END_ID = 2
 RUN_IDS = 1 << 16  # ids in a row of the table, more only for a longer document
-BATCH_IDS = 1 << 22  # ids coded together
+BATCH_IDS = 1 << 20  # ids coded together
+KNOWN_WORDS = 1 << 17  # of which ids are kept
 NO_ID = -(1 << 63)
 
 FILE_SCHEMA = "part int, first long, doc_ids array<long>, lengths array<long>, data binary"
@@ -33,8 +35,8 @@ TOUCHING_BLANKS = re.compile(r"\s\s")
 
 
 class TextEncoder:
-    """Token ids of texts, exactly as the tokenizer file gives them, each distinct word
-    encoded once per batch.
+    """Token ids of texts, exactly as the tokenizer file gives them; ids of words are kept for
+    later texts.
 
     A byte-level tokenizer starts a new piece at a blank before a word, so a text can be cut
     there. Texts with blanks next to each other are encoded whole.
@@ -44,23 +46,21 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[str, np.ndarray] = {}
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(found.ids, dtype=np.int32)
-                for found in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _learn(self, pieces: list[str]) -> dict[str, np.ndarray]:
+        return {piece: np.array(found.ids, dtype=np.int32) for piece, found in
+                zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False))}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        places: dict[str, int] = {}
-        cut = []
-        for text in texts:
-            if TOUCHING_BLANKS.search(text):
-                words = [text]
-            else:
-                first, *rest = text.split(" ")
-                words = [first, *[" " + word for word in rest]]
-            cut.append([places.setdefault(word, len(places)) for word in words])
-        ids = self._encode(list(places))
-        return [np.concatenate([ids[place] for place in words]) for words in cut]
+    def encode(self, text: str) -> np.ndarray:
+        if TOUCHING_BLANKS.search(text):
+            return self._learn([text])[text]
+        first, *rest = text.split(" ")
+        words = [first, *[" " + word for word in rest]]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        self.known |= self._learn(list({word for word in words if word not in self.known}))
+        return np.concatenate([self.known[word] for word in words])
 
 
 def _write(path: str, end_id: int):
@@ -85,7 +85,8 @@ def _write(path: str, end_id: int):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, waiting, size, first = TextEncoder(path), [], 0, 0
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"], encoder.encode(list(batch["text"]))):
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                ids = encoder.encode(text)
                 waiting.append((doc_id, np.append(ids, end_id)))
                 size += len(ids) + 1
                 if size >= BATCH_IDS:
@@ -103,13 +104,14 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = EN
     write all ids to ``path`` by ascending document id. Returns the table as written.
 
     Null texts count as empty and consist of the end id. Rows without a document id come
-    first; rows that repeat one follow each other. Ids must be below 65,536. Other columns
+    first; rows that repeat one follow each other in the order of their texts. Ids must be below 65,536. Other columns
     are not read.
     """
     rows = docs.select(F.coalesce(F.col(id_col), F.lit(NO_ID)).cast("long").alias("doc_id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInPandas(_write(tokenizer, end_id), FILE_SCHEMA).write.parquet(path)
+    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    with small_batches(docs.sparkSession):
+        ordered.mapInPandas(_write(tokenizer, end_id), FILE_SCHEMA).write.parquet(path)
     return docs.sparkSession.read.schema(FILE_SCHEMA).parquet(path)
 
 

@@ -138,9 +138,18 @@ def test_token_ids_equal_the_tokenizer(spark, tmp_path):
     texts = ["Plain words here.", "two  blanks \n and\tmore ", "", " lead", "é ü\u00a0x don't <|endoftext|> y", "a\nb c\n"]
     encoder = TextEncoder(path)
     whole = [found.ids for found in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert [list(ids) for ids in encoder.encode(texts)] == whole
+    assert [list(encoder.encode(text)) for text in texts] == whole
     docs = spark.createDataFrame([*enumerate(texts), (9, None), (None, "x")], "doc_id long, text string")
     found = token_index(write_token_ids(docs, str(tmp_path / "ids"), path)).orderBy("start").collect()
     assert [row["doc_id"] for row in found] == [None, *range(6), 9]
     assert [row["n_tokens"] for row in found] == [2, *[len(ids) + 1 for ids in whole], 1]
     assert [row["start"] for row in found] == [0, *np.cumsum([row["n_tokens"] for row in found])[:-1]]
+
+
+def test_conversation_ids_survive_a_missing_one(spark):
+    """Made-up chat events: large ids stay exact, and events without an id are one conversation."""
+    events = spark.createDataFrame(
+        [(2**60 + 1, 1, 1, "delta", "user", "a"), (None, 1, 1, "delta", "user", "b"), (None, 1, 2, "delta", None, "c"), (None, 2, 1, "delta", "assistant", "d")],
+        "conv_id long, message long, seq long, event string, role string, text string").coalesce(1)
+    found = {row["conv_id"]: read_turns(row["text"]) for row in format_conversations(events).collect()}
+    assert found == {2**60 + 1: [("user", "a")], None: [("user", "bc"), ("assistant", "d")]}
