@@ -89,7 +89,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     n_windows and ``changed`` (whether numbers, units or names differ from the item).
 
     A leak shares at least six windows of eight template tokens with an item, at the same
-    distance, or all of them if the item has fewer; items under eight words must occur whole.
+    distance, or all of them if the item has fewer; items under eight words must occur
+    whole and word for word, as their shape alone would fit unrelated text.
     Windows with more than four placeholders are only found with equal words. Where values
     differ, it is thus enough to share six of the other windows, or all if there are fewer.
     A value in the item must always stand for the same value in the document, and the other
@@ -124,7 +125,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
 def _matches(texts: DataFrame, items: DataFrame, length: int) -> DataFrame:
     """Windows of ``length`` that documents share with items, with the values in their slots."""
-    few_slots = lambda tokens: F.size(F.filter(tokens, lambda token: token.isin(NUMBER, UNIT, NAME))) <= MAX_SLOTS
+    # A short item has too few plain words to be told from unrelated text by its template.
+    few_slots = lambda tokens: F.lit(length == WINDOW) & (
+        F.size(F.filter(tokens, lambda token: token.isin(NUMBER, UNIT, NAME))) <= MAX_SLOTS)
     n_windows = F.size("tokens") - length + 1
     n_by_template = F.size(F.filter(F.sequence(F.lit(1), n_windows), lambda at: few_slots(F.slice("tokens", at, length))))
     items = items.withColumn("needed", F.least(n_windows, F.lit(MIN_WINDOWS))).withColumn(

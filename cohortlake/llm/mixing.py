@@ -69,13 +69,16 @@ def wanted_tokens(totals: DataFrame, column: str, target: DataFrame, total: floa
     listed, unlisted = values.agg(F.sum("share"), F.sum(F.when(F.col("share").isNull(), F.col("have")))).first()
     left = max(0.0, 1 - (listed or 0.0)) / (unlisted or 1)
     share = F.coalesce("share", F.col("have") * left)
-    level, before = 0.0, None
+    level, n_before = 0.0, -1
     while True:
         full = F.col("have") <= share * level
-        now = values.agg(F.sum(F.when(full, F.col("have"))), F.sum(F.when(~full, share))).first()
-        if now == before or not now[1]:
+        n_full, taken, open_shares = values.agg(
+            F.count_if(full), F.sum(F.when(full, F.col("have"))), F.sum(F.when(~full, share))).first()
+        # The level only rises, so each round fills more values or is the last. Sums of shares
+        # can differ in their last digits from one run to the next and tell nothing.
+        if n_full == n_before or not open_shares:
             return values.select(column, F.least(F.col("have"), share * level).alias("wanted"))
-        level, before = (total - (now[0] or 0)) / now[1], now
+        level, n_before = max(level, (total - (taken or 0)) / open_shares), n_full
 
 
 def rake(totals: DataFrame, targets: dict[str, DataFrame], kept: float = KEPT_SHARE) -> DataFrame:

@@ -52,12 +52,13 @@ def write_shards(rows: DataFrame, path: str, shards: int = SHARDS, seed: int = S
     placed = (
         shuffled.join(starts, "bucket")
         .select("start", F.posexplode("rows").alias("place", "item"))
-        .select((F.col("start") + F.col("place")).alias("at"), "item.row.*")
+        .select((F.col("start") + F.col("place")).alias("at"), "item.row")
     )
-    # Shard s holds the places from ceil(s * n / shards) on.
-    shard = F.expr(f"cast((`at` * {shards}L) div {max(n, 1)}L AS INT)")
+    # Shard s holds the places from ceil(s * n / shards) on. The rows' columns stay packed until
+    # the end, so their names may be anything.
+    shard = F.expr(f"cast((at * {shards}L) div {max(n, 1)}L AS INT)")
     first = F.expr(f"(shard * {n}L + {shards - 1}L) div {shards}L")
-    out = placed.withColumn("shard", shard).withColumn("slot", F.col("at") - first).drop("at")
+    out = placed.withColumn("shard", shard).select("row.*", "shard", (F.col("at") - first).alias("slot"))
     out.write.partitionBy("shard").parquet(path)
     return spark.read.schema(out.schema).parquet(path)
 

@@ -193,3 +193,36 @@ def test_brief_sketches_never_overstate_a_difference():
         differing = int(np.bitwise_count((brief_sketch(a) ^ brief_sketch(b)).view(np.uint64)).sum())
         assert differing <= len(np.setxor1d(a, b))
         assert not (brief_sketch(a) ^ brief_sketch(a)).any()
+
+
+@pytest.mark.parametrize("item, text", [("Berlin", "We met Anna in June."), ("Tom has 5 apples", "Anna has 12 apples")])
+def test_short_questions_match_only_word_for_word(spark, item, text):
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, text), (2, f"So {item}, they say.")], "doc_id long, text string")
+    assert [row["doc_id"] for row in find_leaks(docs, items).collect()] == [2]
+
+
+def test_shards_of_any_column_names(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a", 5, 6), (2, None, 7, 8)], "doc_id long, text string, at long, `row` long")
+    found = write_shards(rows, str(tmp_path / "shards"), 2)
+    assert sorted(tuple(row)[:4] for row in found.select("doc_id", "text", "at", "row").collect()) == [(1, "a", 5, 6), (2, None, 7, 8)]
+
+
+def test_pipeline_stages_on_odd_rows(spark, tmp_path):
+    """Documents with missing or shared ids, and columns named like those that stages derive."""
+    draw = random.Random(2)
+    first, second, question = (" ".join(words(draw, 40)) for _ in range(3))
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame(
+        [(None, first, "t1"), (None, first, "t2"), (7, first, "t3"), (7, second, "t4"), (8, second + " end", "t5"), (None, "See: " + question, "t6"),
+         (None, None, "t7")], "doc_id long, text string, topic string").withColumns(
+        {"lang": F.lit("en"), "source": F.lit("s"), "n_chars": F.lit(1), "weight": F.lit(0.5), "at": F.lit(3)})
+    stages = dict(corpus_pipeline.STAGES)
+    distinct = stages["near copies"](spark, docs, str(tmp_path))
+    assert distinct.columns == docs.columns
+    assert sorted(str(row["text"])[:20] for row in distinct.collect()) == sorted(["None", first[:20], second[:20], "See: " + question[:15]])
+    clean = stages["benchmarks"](spark, docs, str(tmp_path))
+    assert sorted(row["topic"] for row in clean.collect()) == ["t1", "t2", "t3", "t4", "t5", "t7"]
+    mixed = stages["mix"](spark, docs, str(tmp_path))
+    assert mixed.columns == docs.columns and mixed.exceptAll(docs).isEmpty()
+    assert stages["shards"](spark, docs, str(tmp_path)).drop("shard", "slot").exceptAll(docs).isEmpty()
