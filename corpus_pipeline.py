@@ -20,12 +20,21 @@ from cohortlake.session import shared_dir
 from cohortlake.sources.tables import read_table, save_table
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less those whose doc_id is in ``dropped``. A Bloom filter lets most documents
-    pass without a shuffle; only possible matches are joined."""
-    dropped = save_table(dropped.select("doc_id").where("doc_id IS NOT NULL").distinct(), "dropped")
-    possible = may_contain(docs.sparkSession, build_filter(dropped, "doc_id"), F.col("doc_id"))
-    return docs.where(~possible).unionByName(docs.where(possible).join(dropped, "doc_id", "left_anti"))
+# A row's own key, which it has also if its doc_id is missing or shared. Only rows equal in both
+# id and text share one.
+KEY = "own row key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(KEY, F.xxhash64("doc_id", "text"))
+
+
+def split_by(docs: DataFrame, keys: DataFrame, name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows that cannot have one of ``keys``, rows that may, and the stored keys. A Bloom filter
+    lets most documents pass without a shuffle."""
+    keys = save_table(keys.distinct(), name)
+    possible = may_contain(docs.sparkSession, build_filter(keys, KEY), F.col(KEY))
+    return docs.where(~possible), docs.where(possible), keys
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,19 +45,30 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    return without(docs, similar_documents(docs).where("doc_id <> component_id"))
+    """One document of each group of near copies. Documents with missing or shared ids are told
+    apart by their texts; rows that repeat an id and text are one document. Texts without words
+    have no copies."""
+    rows = keyed(docs)
+    groups = similar_documents(rows, id_col=KEY)
+    rest, copies, dropped = split_by(rows, groups.where("doc_id <> component_id").select(F.col("doc_id").alias(KEY)), "dropped")
+    kept = rest.unionByName(copies.join(dropped, KEY, "left_anti"))
+    repeated = rows.groupBy(KEY).agg(F.count("*").alias("n")).where("n > 1").select(KEY)
+    once, again, _ = split_by(kept, repeated, "repeated")
+    return once.unionByName(again.dropDuplicates([KEY])).select(*docs.columns)
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which no benchmark question was found."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(broadcast_if_small(save_table(leaks, "leaked")), "doc_id", "left_anti").select(*docs.columns)
+    """Documents in which no benchmark question was found, whatever their ids."""
+    rows = keyed(docs)
+    leaks = find_leaks(rows, read_table(spark, sf_dir, "benchmark"), id_col=KEY).select(F.col("doc_id").alias(KEY)).distinct()
+    return rows.join(broadcast_if_small(save_table(leaks, "leaked")), KEY, "left_anti").select(*docs.columns)
 
 
 def balanced_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample in which rare sources, languages and topics have more weight."""
-    return mix(docs).where("kept").select(*docs.columns)
+    """A sample in which rare sources, languages and topics have more weight. The documents'
+    columns are left as they are, also where the mix has columns of the same names."""
+    packed = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("doc_id"), "text", "source", "lang")
+    return mix(packed).where("kept").select("document.*")
 
 
 def shuffled_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
