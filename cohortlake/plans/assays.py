@@ -4,7 +4,6 @@ matrix keyed by subject visit."""
 
 from __future__ import annotations
 
-import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +27,6 @@ from ..sources.exports import apply_types, scan_by_prefix
 from ..sources.tables import read_table
 from .sqltext import sorted_set
 
-log = logging.getLogger(__name__)
-
 # File-name prefixes of the single-value laboratory exports.
 SINGLE_VALUE_PREFIXES = (
     "Project_151_pQTL_in_CSF",
@@ -452,20 +449,22 @@ def biospecimen_report(written: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_biospecimen_matrix(spark: SparkSession, root: str, out: str, include=None, exclude=None) -> tuple[DataFrame, DataFrame]:
     """Write the merged study matrix (Parquet, long form, one folder per source)
     and return its key audit and rows per source, computed from what was written."""
-    matrix_by_source(spark, root, include, exclude).write.mode("overwrite").partitionBy("source").parquet(out)
-    return biospecimen_report(spark.read.parquet(out))
+    matrix = matrix_by_source(spark, root, include, exclude)
+    matrix.write.mode("overwrite").partitionBy("source").parquet(out)
+    # Without any source there is no file to tell the columns from.
+    return biospecimen_report(spark.read.schema(matrix.schema).parquet(out))
 
 
 def merged_biospecimen_matrix(spark: SparkSession, root: str, include=None, exclude=None, out: str | None = None) -> DataFrame:
-    """Merge the picked sources, write the matrix under ``out`` (default a fresh
-    folder below the shared checkpoint location), log its key audit and rows
-    per source, and return the matrix as written."""
+    """Merge the picked sources, write the matrix to ``<out>/matrix`` (default: a fresh shared
+    folder), and return it as written. ``<out>/surplus_rows`` holds the number of surplus key rows,
+    ``<out>/source_rows`` the rows and subject visits of each source."""
     out = out or shared_dir(spark, "biospecimen-matrix")
-    surplus, per_source = write_biospecimen_matrix(spark, root, out, include, exclude)
-    log.info("surplus key rows: %s", surplus.first()["surplus_rows"])
-    for r in per_source.orderBy("source").collect():
-        log.info("source %s: %d rows, %d subject visits", r["source"], r["n_rows"], r["n_keys"])
-    return spark.read.parquet(out).select("patno", "event_id", "column", "value")
+    surplus, per_source = write_biospecimen_matrix(spark, root, f"{out}/matrix", include, exclude)
+    surplus.write.mode("overwrite").parquet(f"{out}/surplus_rows")
+    per_source.write.mode("overwrite").parquet(f"{out}/source_rows")
+    cells = "source string, patno string, event_id string, column string, value string"
+    return spark.read.schema(cells).parquet(f"{out}/matrix").select("patno", "event_id", "column", "value")
 
 
 def current_results_features(spark: SparkSession, root: str, prefix: str = "BIO_", contains: str | None = "APOE") -> DataFrame:

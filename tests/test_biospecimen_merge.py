@@ -6,7 +6,13 @@ import os
 from pyspark.sql import functions as F
 
 from cohortlake.plans.biospecimen import ALL_SOURCES, known_sources, source_cells, write_source_cells
-from cohortlake.plans.assays import SOURCE_ORDER, matrix_by_source, merge_biospecimen_sources, pick_sources
+from cohortlake.plans.assays import (
+    SOURCE_ORDER,
+    matrix_by_source,
+    merge_biospecimen_sources,
+    merged_biospecimen_matrix,
+    pick_sources,
+)
 
 
 def test_pick_sources():
@@ -63,3 +69,12 @@ def test_all_sources_skip_unknown_names_and_report(spark, data_dir, tmp_path):
     assert sorted(map(tuple, found.collect())) == [("1", "BL", "standard_files_plateid", None), ("1", "BL", "standard_files_type", "a")]
     report = spark.read.parquet(str(tmp_path / "one" / "report")).first()
     assert (report["source"], report["n_rows"], report["n_visits"], report["surplus_rows"]) == ("standard_files", 2, 1, 0)
+
+
+def test_written_matrix_reports_and_may_be_empty(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    assert merged_biospecimen_matrix(spark, root, exclude=SOURCE_ORDER, out=str(tmp_path / "none")).count() == 0
+    written = merged_biospecimen_matrix(spark, root, include=["project_222"], out=str(tmp_path / "one"))
+    report = spark.read.parquet(str(tmp_path / "one" / "source_rows")).first()
+    assert (report["source"], report["n_rows"]) == ("project_222", written.count())
+    assert spark.read.parquet(str(tmp_path / "one" / "surplus_rows")).first()[0] == 0
