@@ -18,9 +18,11 @@ WINDOW = 8
 MIN_WINDOWS = 6
 # Placeholders a window may hold to be found by its template; more would match unrelated text.
 MAX_SLOTS = 4
-# Benchmark windows up to this number are also written into the scan as a filter.
+# Keys of benchmark windows up to this number are written into the scan as a filter.
 MAX_LISTED = 1 << 16
-# Up to this number they are sent to every executor, at about 100 bytes each.
+# Up to this number they are sent to every executor, at about 50 bytes each.
+MAX_SENT_KEYS = 1 << 21
+# Up to this number the windows are sent with their words, at about 100 bytes each.
 MAX_BROADCAST = 1 << 18
 
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
@@ -63,12 +65,18 @@ def template_tokens(words: Column) -> Column:
         .otherwise(F.lower(word))))
 
 
-def _windows(texts: DataFrame, carried: list[str], length: int, listed: list[int] | None = None) -> DataFrame:
+def _starts(length: int) -> Column:
+    """Where a text's windows of ``length`` words start; null if it is shorter."""
+    return F.when(F.size("tokens") >= length, F.sequence(F.lit(1), F.size("tokens") - length + 1))
+
+
+def _windows(texts: DataFrame, carried: list[str], length: int, listed: list[int] | None = None,
+             starts: Column | None = None) -> DataFrame:
     """``carried`` and (at, template, plain, words, tokens) of the windows of ``length`` words,
     where template and plain are the keys of the template tokens and of the lower-case words;
-    with ``listed`` only windows with a key in the list."""
+    with ``listed`` only windows with a key in the list, with ``starts`` only those that start there."""
     key = lambda name, at: F.xxhash64(F.slice(name, at, length))
-    starts = F.when(F.size("tokens") >= length, F.sequence(F.lit(1), F.size("tokens") - length + 1))
+    starts = _starts(length) if starts is None else starts
     if listed is not None:
         starts = F.filter(starts, lambda at: F.exists(
             F.array(key("tokens", at), key("plain", at)), lambda each: each.isin(listed)))
@@ -77,6 +85,20 @@ def _windows(texts: DataFrame, carried: list[str], length: int, listed: list[int
     return texts.select(*carried, F.explode(F.transform(starts, cut)).alias("window")).select(*carried, "window.*")
 
 
+def _windows_among(texts: DataFrame, keys: DataFrame, n_keys: int, length: int) -> DataFrame:
+    """The windows of ``texts`` with one of very many ``keys``. Places and keys are compared
+    first, without words; then only documents with a hit are read again for theirs."""
+    key = lambda name, at: F.xxhash64(F.slice(name, at, length))
+    places = texts.select("doc_id", F.explode(F.transform(_starts(length), lambda at: F.struct(
+        at.alias("at"), F.array(key("tokens", at), key("plain", at)).alias("keys")))).alias("place"))
+    places = places.select("doc_id", "place.at", F.explode("place.keys").alias("key"))
+    hits = places.join(F.broadcast(keys) if n_keys <= MAX_SENT_KEYS else keys, "key", "left_semi")
+    hits = hits.groupBy(F.col("doc_id").alias("hit_id")).agg(F.collect_set("at").alias("hits"))
+    # Documents that share an id share their places too; keys made anew tell them apart.
+    found = texts.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")))
+    return _windows(found, ["doc_id"], length, starts=F.filter("hits", lambda at: at <= F.size("tokens") - length + 1))
+
+
 def _split(texts: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
     words = texts.select(F.col(id_col).alias(name), F.split(F.col(text_col), r"\s+").alias("words"))
     plain = F.transform("words", lambda word: F.lower(F.btrim(word, F.lit(MARKS))))
@@ -140,9 +162,12 @@ def _matches(texts: DataFrame, items: DataFrame, length: int) -> DataFrame:
                 F.col("at").alias("item_at"), F.col("words").alias("item_words")),
         "benchmark-windows")
     n = of_items.count()
-    listed = [row[0] for row in of_items.select("key").distinct().collect()] if n <= MAX_LISTED else None
-    of_docs = _windows(texts, ["doc_id"], length, listed).withColumn(
-        "key", F.explode(F.array_distinct(F.array("template", "plain"))))
+    keys = of_items.select("key").distinct()
+    if n <= MAX_LISTED:
+        of_docs = _windows(texts, ["doc_id"], length, [row[0] for row in keys.collect()])
+    else:
+        of_docs = _windows_among(texts, keys, n, length)
+    of_docs = of_docs.withColumn("key", F.explode(F.array_distinct(F.array("template", "plain"))))
     pair = F.zip_with("item_words", "words", lambda item, doc: F.struct(
         F.lower(F.btrim(item, F.lit(MARKS))).alias("item"), F.lower(F.btrim(doc, F.lit(MARKS))).alias("doc")))
     filled = F.filter(F.zip_with("tokens", pair, lambda token, both: F.when(

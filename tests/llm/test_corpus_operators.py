@@ -1,6 +1,7 @@
 """Operators that compare or balance documents, on rows made up for the tests."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -8,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cohortlake.llm import decontamination
 from cohortlake.llm.decontamination import find_leaks
 from cohortlake.llm.mixing import mix, rake
 from cohortlake.llm.sharding import write_shards
-from cohortlake.llm.shingles import shingle_set
 from cohortlake.llm.similarity_join import signatures, similar_documents
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -36,8 +37,14 @@ def near_copies(seed):
     return texts
 
 
+def plain_shingles(text):
+    """The shingles as words, not hashes."""
+    found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+    return {tuple(found[at:at + 5]) for at in range(max(1, len(found) - 4))} if found else set()
+
+
 def expected_groups(texts):
-    sets = [set(shingle_set(text).tolist()) for text in texts]
+    sets = [plain_shingles(text) for text in texts]
     root = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
@@ -50,7 +57,7 @@ def test_groups_equal_all_pairs(spark):
     texts = near_copies(4)
     docs = spark.createDataFrame([*enumerate(texts), (None, texts[-1])], "doc_id long, text string").repartition(3)
     found = {row[0]: (row[1], row[2]) for row in similar_documents(docs).collect()}
-    assert found.pop(None) == (len(shingle_set(texts[-1])), None)
+    assert found.pop(None) == (len(plain_shingles(texts[-1])), None)
     assert found == expected_groups(texts)
 
 
@@ -86,6 +93,22 @@ def test_leaked_questions(spark):
     assert find_leaks(docs.limit(0), items).count() == find_leaks(docs, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("sent_keys", [0, 1 << 21])
+def test_large_benchmarks_find_the_same_leaks(spark, monkeypatch, sent_keys):
+    """With every number of benchmark windows, though ids are shared or missing."""
+    draw = random.Random(9)
+    items = [(i, " ".join(words(draw, 20))) for i in range(6)] + [(6, "what is up")]
+    docs = [(i // 2, " ".join([*words(draw, i), items[i % 7][1], *words(draw, 5)])) for i in range(14)]
+    docs += [(None, items[3][1]), (None, "no question"), (3, None), (4, "short")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame(items, "item_id long, text string")
+    expected = sorted(map(repr, find_leaks(docs, items).collect()))
+    assert len(expected) == 15
+    monkeypatch.setattr(decontamination, "MAX_LISTED", 0)
+    monkeypatch.setattr(decontamination, "MAX_SENT_KEYS", sent_keys)
+    assert sorted(map(repr, find_leaks(docs, items).collect())) == expected
+
+
 def leaks_of(spark, pairs):
     """For each (question, document) whether the question is found, and found changed."""
     items = spark.createDataFrame([(i, item) for i, (item, _) in enumerate(pairs)], "item_id int, text string")
