@@ -31,6 +31,11 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(mix(sum(hashes[place:place + count] * FACTORS[place] for place in range(WIDTH))))
 
 
+def set_digest(shingles: np.ndarray) -> bytes:
+    """24 bytes that equal sets share: their size, sum and mixed parity."""
+    return np.array([len(shingles), shingles.sum(), np.bitwise_xor.reduce(mix(shingles))], dtype=np.uint64).tobytes()
+
+
 def parity_sketch(shingles: np.ndarray) -> bytes:
     """One bit for each of about as many cells as there are shingles: whether an odd number
     of them fall into it."""

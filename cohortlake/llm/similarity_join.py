@@ -23,7 +23,16 @@ from ..sources.tables import read_table, save_table
 from .batches import small_batches
 from .bloom import build_filter, may_contain
 from .components import connected_components
-from .shingles import BRIEF_WORDS, FACTORS, brief_sketch, least_difference, mix, parity_sketch, shingle_set
+from .shingles import (
+    BRIEF_WORDS,
+    FACTORS,
+    brief_sketch,
+    least_difference,
+    mix,
+    parity_sketch,
+    set_digest,
+    shingle_set,
+)
 
 SHARED_PERCENT = 75
 FREQUENT = 8  # documents that share a frequent shingle, at least
@@ -36,7 +45,7 @@ PART_PAIRS = 256  # comparisons with one document in one place
 SLICE = 500  # documents turned into sets at a time, which bounds a Python worker's memory
 
 DESCRIBED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("copy_of", pa.int64()),
-                       ("sketch", pa.binary()), ("brief", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))])
+                       ("whole", pa.binary()), ("sketch", pa.binary()), ("brief", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))])
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,17 +185,17 @@ def _describe(frequent: Broadcast):
     task only names that document, so large groups of copies are not indexed over and over."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[tuple[int, int, int], int] = {}
+        seen: dict[bytes, int] = {}
 
         def row(doc_id: int, text: str | None) -> tuple:
             shingles = shingle_set(text)
             if not len(shingles) or doc_id == NO_ID:
-                return doc_id, len(shingles), doc_id, None, None, None
-            whole = (len(shingles), int(shingles.sum()), int(np.bitwise_xor.reduce(mix(shingles))))
+                return doc_id, len(shingles), doc_id, None, None, None, None
+            whole = set_digest(shingles)
             first = seen.setdefault(whole, doc_id)
             if first != doc_id:
-                return doc_id, len(shingles), first, None, None, None
-            return (doc_id, len(shingles), doc_id, parity_sketch(shingles), brief_sketch(shingles),
+                return doc_id, len(shingles), first, None, None, None, None
+            return (doc_id, len(shingles), doc_id, whole, parity_sketch(shingles), brief_sketch(shingles),
                     signatures(shingles, *frequent.value).view(np.int64))
 
         for part in _slices(batches):
@@ -228,14 +237,18 @@ def _shingle_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _verified(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) that really link. Sketches rule most others out; shingle sets are made
-    anew from the texts of what is left, found with a Bloom filter and exact joins."""
-    sketches = described.where("sketch IS NOT NULL").select("doc_id", "n_shingles", "sketch")
+    """The pairs (a, b) that really link. Digests tell equal sets and sketches rule most others
+    out; shingle sets are made anew from the texts of what is left in doubt, found with a Bloom
+    filter and exact joins."""
+    sketches = described.where("sketch IS NOT NULL").select("doc_id", "n_shingles", "whole", "sketch")
     for side in ("a", "b"):
-        pairs = pairs.join(sketches.toDF(side, f"n_{side}", f"sketch_{side}"), side)
+        pairs = pairs.join(sketches.toDF(side, f"n_{side}", f"whole_{side}", f"sketch_{side}"), side)
+    equal = F.col("whole_a") == F.col("whole_b")
     near = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SHARED_PERCENT)
-    possible = save_table(
-        pairs.where(near).where(_may_link(F.col("n_a") + F.col("n_b"), "sketch_a", "sketch_b")).select("a", "b"), "pairs")
+    near_pairs = save_table(
+        pairs.where(near).where(_may_link(F.col("n_a") + F.col("n_b"), "sketch_a", "sketch_b"))
+        .select("a", "b", equal.alias("equal")), "pairs")
+    possible = near_pairs.where("NOT equal").select("a", "b")
     wanted = possible.select("a").union(possible.select("b")).distinct().toDF("doc_id")
     table = build_filter(wanted, "doc_id")
     sets = docs.where(may_contain(docs.sparkSession, table, F.col("doc_id"))).mapInArrow(
@@ -248,8 +261,9 @@ def _verified(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataFr
     itself = parts.select(F.col("a").alias("doc_id"), "a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
                           F.lit(None).cast("long").alias("b"))
     compared = others.unionByName(itself).join(sets, "doc_id").select("a", "part", "b", "shingles")
-    return compared.repartition("a", "part").sortWithinPartitions("a", "part", F.asc_nulls_first("b")).mapInArrow(
+    linked = compared.repartition("a", "part").sortWithinPartitions("a", "part", F.asc_nulls_first("b")).mapInArrow(
         _linked, "a long, b long")
+    return linked.union(near_pairs.where("equal").select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -275,7 +289,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.col(text_col).alias("text"))
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs))
     described = save_table(docs.mapInArrow(
-        _describe(frequent), "doc_id long, n_shingles long, copy_of long, sketch binary, brief array<long>, keys array<long>"), "shingles")
+        _describe(frequent), "doc_id long, n_shingles long, copy_of long, whole binary, sketch binary, brief array<long>, keys array<long>"), "shingles")
 
     of_key = Window.partitionBy("key")
     shared = save_table(
