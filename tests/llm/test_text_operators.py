@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -144,6 +145,8 @@ def test_token_ids_equal_the_tokenizer(spark, tmp_path):
     assert [row["doc_id"] for row in found] == [None, *range(6), 9]
     assert [row["n_tokens"] for row in found] == [2, *[len(ids) + 1 for ids in whole], 1]
     assert [row["start"] for row in found] == [0, *np.cumsum([row["n_tokens"] for row in found])[:-1]]
+    ids = [encoder.tokenizer.encode("x", add_special_tokens=False).ids, *whole, []]
+    assert [row["ids_crc32"] for row in found] == [zlib.crc32(np.array([*own, 2], dtype="<u4").tobytes()) for own in ids]
 
 
 def test_conversation_ids_survive_a_missing_one(spark):
