@@ -25,42 +25,58 @@ from .range_coder import BLOCK, decode_blocks, encode_blocks, split_blocks
 
 END_ID = 2
 RUN_IDS = 1 << 16  # ids in a row of the table, more only for a longer document
-BATCH_IDS = 1 << 20  # ids coded together
-KNOWN_WORDS = 1 << 17  # of which ids are kept
+BATCH_IDS = 1 << 21  # ids coded together
+KNOWN_WORDS = 1 << 18  # of which ids are kept
+ENCODED_TOGETHER, LEARNED_TOGETHER = 64, 4096  # texts and words handed to the tokenizer at once
 NO_ID = -(1 << 63)
 
 FILE_SCHEMA = "part int, first long, doc_ids array<long>, lengths array<long>, data binary"
 DIGEST_SCHEMA = "doc_id long, part int, before long, n_tokens long, ids_crc32 long"
-TOUCHING_BLANKS = re.compile(r"\s\s")
+TOUCHING_BLANKS = re.compile(r"\s\s|\0")
+MARKED = re.compile(r"[A-Za-z][.,;:!?]\Z")
 
 
 class TextEncoder:
     """Token ids of texts, exactly as the tokenizer file gives them; ids of words are kept for
     later texts.
 
-    A byte-level tokenizer starts a new piece at a blank before a word, so a text can be cut
-    there. Texts with blanks next to each other are encoded whole.
+    A byte-level tokenizer starts a new piece at a blank before a word and between a letter and
+    a full stop or the like, so a text can be cut there. Texts with blanks next to each other are
+    encoded whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
-
-    def _learn(self, pieces: list[str]) -> dict[str, np.ndarray]:
-        return {piece: np.array(found.ids, dtype=np.int32) for piece, found in
-                zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False))}
-
-    def encode(self, text: str) -> np.ndarray:
-        if TOUCHING_BLANKS.search(text):
-            return self._learn([text])[text]
-        first, *rest = text.split(" ")
-        words = [first, *[" " + word for word in rest]]
+        self.known: dict[str, bytes] = {}
+
+    def _encode(self, pieces: list[str]) -> list[bytes]:
+        return [np.array(found.ids, dtype=np.int32).tobytes()
+                for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Keep the ids of ``words``. Those that end in a mark are put together from the word and the mark."""
+        marked = {word for word in words if MARKED.search(word)}
+        parts = (words - marked).union(*[(word[:-1], word[-1]) for word in marked])
+        new = [part for part in parts if part not in self.known]
+        for at in range(0, len(new), LEARNED_TOGETHER):
+            some = new[at:at + LEARNED_TOGETHER]
+            self.known.update(zip(some, self._encode(some)))
+        self.known.update({word: self.known[word[:-1]] + self.known[word[-1]] for word in marked})
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        self.known |= self._learn(list({word for word in words if word not in self.known}))
-        return np.concatenate([self.known[word] for word in words])
+        cut = [None if TOUCHING_BLANKS.search(text) else text.replace(" ", "\0 ").split("\0") for text in texts]
+        self._learn({word for words in cut if words for word in words if word not in self.known})
+        found = [b"".join([self.known[word] for word in words]) if words else self._encode([text])[0]
+                 for text, words in zip(texts, cut)]
+        return [np.frombuffer(ids, dtype=np.int32) for ids in found]
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encode_all([text])[0]
 
 
 def _write(path: str, end_id: int):
@@ -85,13 +101,14 @@ def _write(path: str, end_id: int):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, waiting, size, first = TextEncoder(path), [], 0, 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text)
-                waiting.append((doc_id, np.append(ids, end_id)))
-                size += len(ids) + 1
-                if size >= BATCH_IDS:
-                    yield rows(waiting, first)
-                    waiting, size, first = [], 0, first + size
+            for at in range(0, len(batch), ENCODED_TOGETHER):
+                some = batch.iloc[at:at + ENCODED_TOGETHER]
+                for doc_id, ids in zip(some["doc_id"], encoder.encode_all(list(some["text"]))):
+                    waiting.append((doc_id, np.append(ids, np.int32(end_id))))
+                    size += len(ids) + 1
+                    if size >= BATCH_IDS:
+                        yield rows(waiting, first)
+                        waiting, size, first = [], 0, first + size
         if waiting:
             yield rows(waiting, first)
 

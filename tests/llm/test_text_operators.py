@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlake.llm import range_coder
 from cohortlake.llm.chat_format import conversation_digests, escape, format_conversations, read_turns, unescape
 from cohortlake.llm.kneser_ney import CLASSES, CharacterModel, character_grams
 from cohortlake.llm.language_id import document_languages, learn_profiles, predict_language
@@ -134,6 +135,22 @@ def test_coded_blocks_round_trip():
         decode_blocks([coded[2][:40] + bytes([coded[2][40] ^ 255]) + coded[2][41:]])
 
 
+def test_blocks_of_all_lengths_are_coded_together(monkeypatch):
+    """Each pass over a batch costs as many steps as its longest block has ids."""
+    passes, code = [], range_coder._code
+    monkeypatch.setattr(range_coder, "_code", lambda *args: (passes.append(1), code(*args)))
+    blocks = [np.arange(n) % 50 for n in (3000, 10, 0, 700, 1500)]
+    assert all((found == block).all() for found, block in zip(decode_blocks(encode_blocks(blocks)), blocks, strict=True))
+    assert len(passes) == 2
+
+
+def test_words_with_marks_equal_the_tokenizer():
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["end. end, x.! a... b.c. é. it's. 5. .", "U.S. end.\nend. A\0B. c", "end.", "."]
+    whole = [found.ids for found in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [list(ids) for ids in encoder.encode_all(texts)] == whole
+
+
 def test_token_ids_equal_the_tokenizer(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["Plain words here.", "two  blanks \n and\tmore ", "", " lead", "é ü\u00a0x don't <|endoftext|> y", "a\nb c\n"]
