@@ -95,3 +95,10 @@ def test_melt_counts_and_crosstab(spark):
 def test_qualify_without_a_unit_column(spark):
     df = spark.createDataFrame([("1", "BL", "HGB"), ("1", "BL", "HGB")], "patno string, event_id string, name string")
     assert rows(qualify_by_unit(df, ["patno", "event_id"], "name", "units"), "name") == [("HGB_nan",), ("HGB_nan",)]
+
+
+def test_panel_rows_are_dealt_out_before_they_are_sorted(spark):
+    """Below the shuffle, where input splits are read, nothing is gathered in memory."""
+    df = spark.createDataFrame([("1", "p", 1, 2.0)], "patno string, prot string, pos long, npx double").withColumn("pos", F.struct("pos"))
+    plan = pivot_metrics(df, ["patno"], F.col("prot"), ["npx"], ["pos"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
