@@ -27,18 +27,16 @@ def _same(columns: dict[str, str]) -> Column:
     return reduce(Column.__and__, [F.col(a).eqNullSafe(F.col(b)) for a, b in columns.items()])
 
 
-def with_place(rows: DataFrame, group: list[str], step: str, order: list[str], n: str | None = None) -> DataFrame:
-    """Add ``place``: how many rows of the group (or how much of ``n``) come up to and including
-    this one, by ``step`` and then ``order``. Rows are counted within a step, and the totals of
+def with_place(rows: DataFrame, group: list[str], step: str, order: list[str]) -> DataFrame:
+    """Add ``place``: how many rows of the group come up to and including this one, by ``step`` and then ``order``. Rows are counted within a step, and the totals of
     earlier steps are added, so that no task has to sort a large group."""
-    size = F.col(n) if n else F.lit(1).cast("bigint")
     keys = [*group, step]
     earlier = Window.partitionBy(*group).orderBy(step).rowsBetween(Window.unboundedPreceding, -1)
-    totals = rows.groupBy(*keys).agg(F.sum(size).alias("total"))
+    totals = rows.groupBy(*keys).agg(F.count("*").alias("total"))
     before = totals.select(
         *[F.col(name).alias(f"{name}_of") for name in keys], F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
     within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = rows.withColumn("within", F.sum(size).over(within))
+    counted = rows.withColumn("within", F.count("*").over(within))
     return counted.join(before, _same({name: f"{name}_of" for name in keys})).select(
         *rows.columns, (F.col("before") + F.col("within")).alias("place"))
 
@@ -118,12 +116,19 @@ FROM r LEFT JOIN s ON r.plateid = s.plateid
 """
 
 
-def with_mean_rank(points: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
-    """Add ``name``: the rank of ``value`` in its group, equal values sharing their mean rank."""
-    values = points.groupBy(*group, value).agg(F.count("*").alias("n")).withColumn("step", F.round(value, 2))
-    ranks = with_place(values, group, "step", [value], "n").select(
-        *[F.col(key).alias(f"{key}_of") for key in [*group, value]], (F.col("place") - (F.col("n") - 1) / 2).alias(name))
-    return points.join(ranks, _same({key: f"{key}_of" for key in [*group, value]})).select(*points.columns, name)
+def with_mean_rank(points: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the rank of ``value`` in its group, equal values sharing their mean rank.
+
+    Values are ranked within steps of 0.01, and the sizes of earlier steps are added. ``points``
+    should be a stored table, since it is read twice, but only once sent to other tasks."""
+    stepped = points.withColumn("step", F.floor(F.col(value) * 100))
+    earlier = Window.partitionBy(group).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    before = stepped.groupBy(group, "step").agg(F.count("*").alias("n")).select(
+        group, "step", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy(group, "step").orderBy(value)
+    equal = F.count("*").over(within.rangeBetween(Window.currentRow, Window.currentRow))
+    return stepped.withColumn("within", F.rank().over(within) + (equal - 1) / 2).join(before, [group, "step"]).select(
+        *points.columns, (F.col("before") + F.col("within")).alias(name))
 
 
 def protein_score_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -136,14 +141,23 @@ def protein_score_correlation(spark: SparkSession, root: str) -> DataFrame:
         distinct_records(read_table(spark, root, table).select("rec_id", *visit, F.col(score).cast("double").alias("value")))
         .where("value IS NOT NULL AND event_id IS NOT NULL").withColumn("score", F.lit(score)) for score, table in SCORES.items()]
     scored = reduce(DataFrame.unionByName, scores).groupBy(*visit, "score").agg(F.median("value").alias("value"))
-    group = [*PROTEIN, "score"]
-    points = levels.join(scored, visit).select(*group, "level", "value")
-    ranked = with_mean_rank(with_mean_rank(points, group, "level", "x"), group, "value", "y")
-    spread = F.stddev_pop("x") * F.stddev_pop("y")
-    return ranked.groupBy(*group).agg(
-        F.count("*").alias("n"), F.covar_pop("x", "y").alias("together"), spread.alias("spread"),
-    ).where(F.col("n") >= MIN_POINTS).select(
-        *group, "n", F.round(F.col("together") / F.when(F.col("spread") > 0, F.col("spread")), 8).alias("rho"))
+    # As a struct, a group with missing parts equals itself.
+    group = F.struct(*PROTEIN, "score").alias("group")
+    points = save_table(levels.join(scored, visit).select(group, "level", "value"), "protein-scores")
+    # Scores have few different values: their ranks follow from the counts of each.
+    counts = with_mean_rank(points, "group", "level", "x").groupBy("group", "value").agg(
+        F.count("*").alias("n"), F.sum("x").alias("x"), F.sum(F.col("x") * F.col("x")).alias("xx"),
+        F.min("x").alias("least"), F.max("x").alias("most"))
+    upto = Window.partitionBy("group").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("y", F.sum("n").over(upto) - (F.col("n") - 1) / 2)
+    n, mean = F.col("n"), (F.col("n") + 1) / 2
+    sums = ranked.groupBy("group").agg(
+        F.sum("n").alias("n"), F.sum("xx").alias("xx"), F.sum(F.col("x") * F.col("y")).alias("xy"),
+        F.sum(F.col("n") * F.col("y") * F.col("y")).alias("yy"),
+        ((F.min("least") < F.max("most")) & (F.min("y") < F.max("y"))).alias("varied"))
+    off = lambda name: F.col(name) - n * mean * mean
+    return sums.where(n >= MIN_POINTS).select(
+        "group.*", "n", F.when(F.col("varied"), F.round(off("xy") / F.sqrt(off("xx")) / F.sqrt(off("yy")), 8)).alias("rho"))
 
 
 PROTEIN_SCORE_CORRELATION_SQL = f"""

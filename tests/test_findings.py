@@ -8,6 +8,7 @@ from cohortlake.plans.findings import (
     plate_corrected_npx,
     protein_score_correlation,
     record_changes,
+    with_mean_rank,
     with_place,
 )
 
@@ -80,3 +81,13 @@ def test_record_changes(spark):
     assert rows(record_changes(old, new)) == sort_rows([
         (1, "a", "changed", "size", "1.0", None), (1, "a", "changed", "extra", None, "1"), (2, "z", "changed", "patno", "b", "z"),
         (2, "z", "changed", "note", None, "X "), (3, "c", "removed", None, None, None), (4, None, "added", None, None, None)])
+
+
+def test_mean_ranks_send_the_points_once(spark, tmp_path):
+    """Equal values share a rank, also beside others in the same step; earlier steps count."""
+    data = [("a", 1.001, 1.0), ("a", 1.002, 2.5), ("a", 1.002, 2.5), ("a", 3.0, 4.0), ("b", -1.0, 1.0)]
+    save(spark, tmp_path, "points", [row[:2] for row in data], "g string, v double")
+    ranked = with_mean_rank(spark.read.parquet(str(tmp_path / "points.parquet")), "g", "v", "rank")
+    # Besides the points, only the counts of steps are sent: to add them up, and to put them in order.
+    assert ranked._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 4
+    assert rows(ranked) == sort_rows(data)
