@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from cohortlake.plans.assays import unpacked
 from cohortlake.plans.study import load_study, merge_onto_spine
 
 
@@ -109,3 +110,14 @@ def test_medical_history_tables_are_written_cleaned(spark, data_dir, tmp_path):
     assert banded.where("syssup < 120 AND diasup < 80").select("sup_bp_code").distinct().collect() == [(0,)]
     assert written("parkinsonism_features").where("featbrady = 2").count() == 0
     assert written("ledd_meds").where("lower(ledtrt) LIKE '%trihexyphenidyl%'").count() == 0
+
+
+def test_gathered_cells_join_the_single_aggregation(spark):
+    """A visit's cells become one value; a visit without cells has none."""
+    form = spark.createDataFrame([("1", "BL", 5), ("2", None, 6)], "patno string, event_id string, score long")
+    cells = spark.createDataFrame(
+        [("1", "BL", ("x", ["a"])), ("1", "BL", ("p", ["1.0", None, "3.0"])), ("3", "BL", ("x", [None]))],
+        "patno string, event_id string, assays struct<name: string, values: array<string>>")
+    merged = merge_onto_spine({"form": form, "cells": cells}, unique=["form"], gathered={"cells": unpacked})
+    assert {row["patno"]: (row["score"], row["assays"]) for row in merged.collect()} == {
+        "1": (5, {"x": "a", "p_MISSINGFREQ": "1.0", "p_LOD": None, "p_NPX": "3.0"}), "2": (6, None), "3": (None, {"x": None})}
