@@ -12,6 +12,7 @@ from cohortlake.plans.assays import (
     merge_biospecimen_sources,
     merged_biospecimen_matrix,
     pick_sources,
+    with_numbered_columns,
 )
 
 
@@ -78,3 +79,14 @@ def test_written_matrix_reports_and_may_be_empty(spark, data_dir, tmp_path):
     report = spark.read.parquet(str(tmp_path / "one" / "source_rows")).first()
     assert (report["source"], report["n_rows"]) == ("project_222", written.count())
     assert spark.read.parquet(str(tmp_path / "one" / "surplus_rows")).first()[0] == 0
+
+
+def test_repeated_cells_are_counted_by_number(spark, tmp_path):
+    """Only numbers are sent to count surplus rows, and no cell is gathered where it is read."""
+    cells = spark.createDataFrame(
+        [("s", "1", "BL", "a", "x"), ("s", "1", "BL", "a", "y"), ("s", "1", None, "a", "x"), ("s", "1", None, "b", "x")],
+        "source string, patno string, event_id string, column string, value string")
+    assert [c for c, _ in with_numbered_columns(cells, ["patno"]).dtypes] == ["patno", "number"]
+    write_source_cells(cells, str(tmp_path / "out"))
+    report = spark.read.parquet(str(tmp_path / "out" / "report")).first()
+    assert (report["n_rows"], report["n_visits"], report["surplus_rows"]) == (4, 2, 1)
