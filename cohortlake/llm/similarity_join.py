@@ -44,7 +44,7 @@ NO_ID = -(1 << 63)
 PART_PAIRS = 256  # comparisons with one document in one place
 SLICE = 500  # documents turned into sets at a time, which bounds a Python worker's memory
 
-DESCRIBED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("copy_of", pa.int64()),
+DESCRIBED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("typical", pa.int64()), ("copy_of", pa.int64()),
                        ("whole", pa.binary()), ("sketch", pa.binary()), ("brief", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))])
 
 
@@ -180,6 +180,16 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, levels: np.ndarray) -
     return np.unique(np.concatenate(found))
 
 
+def typicality(shingles: np.ndarray, frequent: np.ndarray, levels: np.ndarray) -> int:
+    """How frequent a set's shingles are on average. Among near copies of one text, each with
+    changes of its own, that text stands highest."""
+    if not len(frequent):
+        return 0
+    keys = shingles >> np.uint64(64 - KEY_BITS)
+    places = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
+    return int(1000 * levels[places[frequent[places] == keys]].sum(dtype=np.int64) // len(keys))
+
+
 def _describe(frequent: Broadcast):
     """Each document's set size, sketches and index keys. A copy of an earlier set in the same
     task only names that document, so large groups of copies are not indexed over and over."""
@@ -190,12 +200,12 @@ def _describe(frequent: Broadcast):
         def row(doc_id: int, text: str | None) -> tuple:
             shingles = shingle_set(text)
             if not len(shingles) or doc_id == NO_ID:
-                return doc_id, len(shingles), doc_id, None, None, None, None
+                return doc_id, len(shingles), 0, doc_id, None, None, None, None
             whole = set_digest(shingles)
             first = seen.setdefault(whole, doc_id)
             if first != doc_id:
-                return doc_id, len(shingles), first, None, None, None, None
-            return (doc_id, len(shingles), doc_id, whole, parity_sketch(shingles), brief_sketch(shingles),
+                return doc_id, len(shingles), 0, first, None, None, None, None
+            return (doc_id, len(shingles), typicality(shingles, *frequent.value), doc_id, whole, parity_sketch(shingles), brief_sketch(shingles),
                     signatures(shingles, *frequent.value).view(np.int64))
 
         for part in _slices(batches):
@@ -271,8 +281,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     that links lead to, itself included.
 
     No link between different texts is lost, whatever the size of a group. First each document
-    is compared with the smallest one that shares an index key, which joins up groups of copies
-    of any size in linear time. Only pairs whose ends are still apart are then compared, and a
+    is compared with one other: for each index key, the document whose text is most typical of
+    all is its center, and the center of most of a document's keys is chosen. That joins up
+    groups of copies of any size in linear time. Only pairs whose ends are still apart are then compared, and a
     brief sketch in each row rules most of those out inside the join that finds them.
 
     Texts without words, and null texts, have no shingles and link with nothing. Rows that
@@ -289,30 +300,37 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.col(text_col).alias("text"))
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs))
     described = save_table(docs.mapInArrow(
-        _describe(frequent), "doc_id long, n_shingles long, copy_of long, whole binary, sketch binary, brief array<long>, keys array<long>"), "shingles")
+        _describe(frequent), "doc_id long, n_shingles long, typical long, copy_of long, whole binary, sketch binary, brief array<long>, keys array<long>"), "shingles")
 
+    # Documents that share one key mostly share many. Keys with the same documents become one
+    # group, named by a hash of these; groups that happen to share a name are compared as one.
     of_key = Window.partitionBy("key")
     shared = save_table(
-        described.where("keys IS NOT NULL").select(F.explode("keys").alias("marked"), "doc_id", "n_shingles")
-        .select(F.shiftright("marked", 1).alias("key"), (F.col("marked") % 2 != 0).alias("small"), "doc_id", "n_shingles")
+        described.where("keys IS NOT NULL").select(F.explode("keys").alias("marked"), "doc_id", "typical")
+        .select(F.shiftright("marked", 1).alias("key"), (F.col("marked") % 2 != 0).alias("small"), "doc_id", "typical")
         .withColumn("first", F.min("doc_id").over(of_key)).withColumn("last", F.max("doc_id").over(of_key))
         .withColumn("any_small", F.max("small").over(of_key))
-        .where("first < last AND any_small").select("key", "small", "doc_id", "n_shingles", "first"), "shared-keys")
-    nearest = shared.where("first < doc_id").groupBy("doc_id").agg(F.min("first").alias("a"))
+        .where("first < last AND any_small")
+        .select(F.bit_xor(F.xxhash64("doc_id", "small")).over(of_key).alias("group"), "small", "doc_id",
+                F.max(F.struct("typical", "doc_id")).over(of_key).alias("center"))
+        .groupBy("group", "small", "doc_id", "center").agg(F.count("*").alias("n_keys")), "shared-keys")
+    centers = shared.where("center.doc_id <> doc_id").groupBy("doc_id", "center").agg(F.sum("n_keys").alias("n_keys"))
+    nearest = centers.groupBy("doc_id").agg(F.max(F.struct("n_keys", "center")).alias("most")).select(
+        F.col("most.center.doc_id").alias("a"), "doc_id")
     links = save_table(_verified(nearest.select("a", F.col("doc_id").alias("b")), described, docs), "links")
     groups = connected_components(links)
 
     members = shared.join(groups.toDF("doc_id", "root"), "doc_id", "left").select(
-        "key", "small", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root"))
-    mixed = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = save_table(members.join(mixed.select("key"), "key", "left_semi")
-                       .join(described.select("doc_id", "brief").where("brief IS NOT NULL"), "doc_id"), "apart")
-    smaller = apart.where("small").select("key", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("root").alias("root_a"),
+        "group", "small", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    mixed = members.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    apart = save_table(members.join(mixed.select("group"), "group", "left_semi")
+                       .join(described.select("doc_id", "n_shingles", "brief").where("brief IS NOT NULL"), "doc_id"), "apart")
+    smaller = apart.where("small").select("group", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("root").alias("root_a"),
                                           F.col("brief").alias("brief_a"))
-    larger = apart.select("key", F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("root").alias("root_b"),
+    larger = apart.select("group", F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("root").alias("root_b"),
                           F.col("brief").alias("brief_b"))
     differing = sum(F.bit_count(F.col("brief_a")[at].bitwiseXOR(F.col("brief_b")[at])) for at in range(BRIEF_WORDS))
-    pairs = smaller.join(larger, "key").where(
+    pairs = smaller.join(larger, "group").where(
         (F.col("root_a") != F.col("root_b")) & (F.col("n_a") <= F.col("n_b"))
         & (F.col("n_a") * 100 >= F.col("n_b") * SHARED_PERCENT) & (7 * differing <= F.col("n_a") + F.col("n_b"))
     ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

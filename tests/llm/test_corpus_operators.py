@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cohortlake.llm import decontamination
+from cohortlake.llm import decontamination, similarity_join
+from cohortlake.llm.components import connected_components
 from cohortlake.llm.decontamination import find_leaks
 from cohortlake.llm.mixing import mix, rake
 from cohortlake.llm.sharding import write_shards
@@ -249,3 +250,16 @@ def test_pipeline_stages_on_odd_rows(spark, tmp_path):
     mixed = stages["mix"](spark, docs, str(tmp_path))
     assert mixed.columns == docs.columns and mixed.exceptAll(docs).isEmpty()
     assert stages["shards"](spark, docs, str(tmp_path)).drop("shard", "slot").exceptAll(docs).isEmpty()
+
+
+def test_near_copies_are_first_compared_with_their_common_source(spark, monkeypatch):
+    # Made-up texts: each copy links with the source, which has the largest id, but not with another copy.
+    words = [f"w{place}" for place in range(200)]
+    copies = [(number, " ".join(f"c{number}" if place % 50 == number else word for place, word in enumerate(words)))
+              for number in range(20)]
+    rounds = []
+    monkeypatch.setattr(similarity_join, "connected_components",
+                        lambda links: rounds.append(links.count()) or connected_components(links))
+    found = similar_documents(spark.createDataFrame([*copies, (99, " ".join(words))], "doc_id long, text string"))
+    assert {row["component_id"] for row in found.collect()} == {0}
+    assert rounds[0] == len(copies)
