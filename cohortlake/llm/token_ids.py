@@ -14,6 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +28,7 @@ from .range_coder import BLOCK, decode_blocks, encode_blocks, split_blocks
 END_ID = 2
 RUN_IDS = 1 << 16  # ids in a row of the table, more only for a longer document
 BATCH_IDS = 1 << 21  # ids coded together
-KNOWN_WORDS = 1 << 18  # of which ids are kept
-ENCODED_TOGETHER, LEARNED_TOGETHER = 64, 4096  # texts and words handed to the tokenizer at once
+ENCODED_TOGETHER = 4096  # words handed to the tokenizer at once
 NO_ID = -(1 << 63)
 
 FILE_SCHEMA = "part int, first long, doc_ids array<long>, lengths array<long>, data binary"
@@ -37,43 +38,48 @@ MARKED = re.compile(r"[A-Za-z][.,;:!?]\Z")
 
 
 class TextEncoder:
-    """Token ids of texts, exactly as the tokenizer file gives them; ids of words are kept for
-    later texts.
+    """Token ids of texts, exactly as the tokenizer file gives them.
 
     A byte-level tokenizer starts a new piece at a blank before a word and between a letter and
-    a full stop or the like, so a text can be cut there. Texts with blanks next to each other are
-    encoded whole.
+    a full stop or the like, so a text can be cut there, and each distinct word is encoded once
+    for all texts given together. Texts with blanks next to each other are encoded whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # Spark runs a worker on every core; threads of the tokenizer would only add memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
         return [np.array(found.ids, dtype=np.int32).tobytes()
-                for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+                for at in range(0, len(pieces), ENCODED_TOGETHER)
+                for found in self.tokenizer.encode_batch_fast(pieces[at:at + ENCODED_TOGETHER], add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Keep the ids of ``words``. Those that end in a mark are put together from the word and the mark."""
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words. Those that end in a mark are put together from the word and the mark."""
         marked = {word for word in words if MARKED.search(word)}
-        parts = (words - marked).union(*[(word[:-1], word[-1]) for word in marked])
-        new = [part for part in parts if part not in self.known]
-        for at in range(0, len(new), LEARNED_TOGETHER):
-            some = new[at:at + LEARNED_TOGETHER]
-            self.known.update(zip(some, self._encode(some)))
-        self.known.update({word: self.known[word[:-1]] + self.known[word[-1]] for word in marked})
+        parts = list(set(words).difference(marked).union(*[(word[:-1], word[-1]) for word in marked]))
+        known = dict(zip(parts, self._encode(parts)))
+        return [known[word[:-1]] + known[word[-1]] if word in marked else known[word] for word in words]
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        cut = [None if TOUCHING_BLANKS.search(text) else text.replace(" ", "\0 ").split("\0") for text in texts]
-        self._learn({word for words in cut if words for word in words if word not in self.known})
-        found = [b"".join([self.known[word] for word in words]) if words else self._encode([text])[0]
-                 for text, words in zip(texts, cut)]
-        return [np.frombuffer(ids, dtype=np.int32) for ids in found]
+        cut = pc.split_pattern(pa.array(
+            [None if TOUCHING_BLANKS.search(text) else text.replace(" ", "\0 ") for text in texts], pa.string()), "\0")
+        words = cut.flatten().dictionary_encode()
+        coded = self._encode_words(words.dictionary.to_pylist())
+        ids = np.frombuffer(b"".join(coded), dtype=np.int32)
+        lengths = np.array([len(own) // 4 for own in coded], dtype=np.int64)
+        places = words.indices.to_numpy()
+        sizes = lengths[places]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        stream = ids[np.repeat((np.cumsum(lengths) - lengths)[places] - ends[:-1], sizes) + np.arange(ends[-1])]
+        last = ends[np.cumsum(cut.value_lengths().fill_null(0).to_numpy())]
+        found = np.split(stream, last[:-1])
+        return [np.frombuffer(self._encode([text])[0], dtype=np.int32) if whole else own
+                for text, whole, own in zip(texts, cut.is_null().to_pylist(), found)]
 
     def encode(self, text: str) -> np.ndarray:
         return self.encode_all([text])[0]
@@ -101,14 +107,12 @@ def _write(path: str, end_id: int):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, waiting, size, first = TextEncoder(path), [], 0, 0
         for batch in batches:
-            for at in range(0, len(batch), ENCODED_TOGETHER):
-                some = batch.iloc[at:at + ENCODED_TOGETHER]
-                for doc_id, ids in zip(some["doc_id"], encoder.encode_all(list(some["text"]))):
-                    waiting.append((doc_id, np.append(ids, np.int32(end_id))))
-                    size += len(ids) + 1
-                    if size >= BATCH_IDS:
-                        yield rows(waiting, first)
-                        waiting, size, first = [], 0, first + size
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode_all(list(batch["text"]))):
+                waiting.append((doc_id, np.append(ids, np.int32(end_id))))
+                size += len(ids) + 1
+                if size >= BATCH_IDS:
+                    yield rows(waiting, first)
+                    waiting, size, first = [], 0, first + size
         if waiting:
             yield rows(waiting, first)
 

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -151,6 +152,17 @@ def test_words_with_marks_equal_the_tokenizer():
     assert [list(ids) for ids in encoder.encode_all(texts)] == whole
 
 
+def test_encoding_many_words_keeps_no_memory():
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.encode("first")
+    tracemalloc.start()
+    for batch in range(10):
+        encoder.encode_all([" ".join(f"w{batch}x{number}" for number in range(2000))])
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 500_000
+
+
 def test_token_ids_equal_the_tokenizer(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["Plain words here.", "two  blanks \n and\tmore ", "", " lead", "é ü\u00a0x don't <|endoftext|> y", "a\nb c\n"]
