Correlations with scores: send protein numbers instead of names (protein_score_correlation)

Symptom: The job shuffled several times what it reads, and spilled on the way.
Evidence: On 50 times sf0.1 (local[6], 3 GB) it wrote 1710 MB of shuffle. Every level and point carried the project, tissue, protein and assay names, and 622 MB were states of medians that had hardly any rows to combine.
Fix: Number the proteins once, send only numbers with the levels, and put the names back on the result. Levels are dealt out before their median is taken. The table of proteins is broadcast only while it is small.
Effect: at 1 GB of input CPU 1329 -> 1075 s, shuffle 4.45 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.42 GB, longest task 45 -> 23 s, peak JVM execution memory of a task 377 -> 344 MB; at 6 GB of input CPU 5183 -> 4037 s, shuffle 25.03 -> 15.72 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 8.52 GB, longest task 56 -> 15 s, peak JVM execution memory of a task 369 -> 373 MB; with hot keys, at 1 GB of input CPU 1022 -> 1030 s, shuffle 3.82 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.31 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 344 -> 382 MB.

@@ -131,18 +131,29 @@ def with_mean_rank(points: DataFrame, group: str, value: str, name: str) -> Data
         *points.columns, (F.col("before") + F.col("within")).alias(name))
 
 
+def numbered_levels(rows: DataFrame, proteins: DataFrame) -> DataFrame:
+    """Levels with the number that ``proteins`` gives their protein in place of its four names, dealt
+    out by subject visit and protein.
+
+    Few rows share both, and one level takes less room than the state of a median."""
+    named = broadcast_if_small(proteins.withColumnsRenamed({name: f"{name}_of" for name in PROTEIN}))
+    return rows.join(named, _same({name: f"{name}_of" for name in PROTEIN})).select(
+        "patno", "event_id", "protein", "npx").repartition("patno", "event_id", "protein")
+
+
 def protein_score_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Spearman's correlation of each protein's level with the motor and the cognition score of
     the same visit. Repeated measurements of a visit are one point, their median."""
     visit = ["patno", "event_id"]
-    levels = _panel_levels(spark, root).where("npx IS NOT NULL AND event_id IS NOT NULL").groupBy(*visit, *PROTEIN).agg(
-        F.median("npx").alias("level"))
+    rows = _panel_levels(spark, root).where("npx IS NOT NULL AND event_id IS NOT NULL")
+    # Stored, so that each protein keeps its number.
+    proteins = save_table(rows.select(*PROTEIN).distinct().withColumn("protein", F.monotonically_increasing_id()), "proteins")
+    levels = numbered_levels(rows, proteins).groupBy(*visit, "protein").agg(F.median("npx").alias("level"))
     scores = [
         distinct_records(read_table(spark, root, table).select("rec_id", *visit, F.col(score).cast("double").alias("value")))
         .where("value IS NOT NULL AND event_id IS NOT NULL").withColumn("score", F.lit(score)) for score, table in SCORES.items()]
     scored = reduce(DataFrame.unionByName, scores).groupBy(*visit, "score").agg(F.median("value").alias("value"))
-    # As a struct, a group with missing parts equals itself.
-    group = F.struct(*PROTEIN, "score").alias("group")
+    group = F.struct("protein", "score").alias("group")
     points = save_table(levels.join(scored, visit).select(group, "level", "value"), "protein-scores")
     # Scores have few different values: their ranks follow from the counts of each.
     counts = with_mean_rank(points, "group", "level", "x").groupBy("group", "value").agg(
@@ -156,8 +167,8 @@ def protein_score_correlation(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.col("n") * F.col("y") * F.col("y")).alias("yy"),
         ((F.min("least") < F.max("most")) & (F.min("y") < F.max("y"))).alias("varied"))
     off = lambda name: F.col(name) - n * mean * mean
-    return sums.where(n >= MIN_POINTS).select(
-        "group.*", "n", F.when(F.col("varied"), F.round(off("xy") / F.sqrt(off("xx")) / F.sqrt(off("yy")), 8)).alias("rho"))
+    return sums.where(n >= MIN_POINTS).select("group.*", "*").join(broadcast_if_small(proteins), "protein").select(
+        *PROTEIN, "score", "n", F.when(F.col("varied"), F.round(off("xy") / F.sqrt(off("xx")) / F.sqrt(off("yy")), 8)).alias("rho"))
 
 
 PROTEIN_SCORE_CORRELATION_SQL = f"""

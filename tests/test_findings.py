@@ -5,6 +5,7 @@ import math
 from cohortlake.plans.findings import (
     condition_pairs,
     matched_controls,
+    numbered_levels,
     plate_corrected_npx,
     protein_score_correlation,
     record_changes,
@@ -56,6 +57,16 @@ def test_protein_score_correlation(spark, tmp_path):
         ("p", "mcatot", 3, None), ("p", "np2ptot", 3, round(3 / math.sqrt(12), 8))]
 
 
+def test_levels_are_sent_with_a_number_for_their_protein(spark):
+    """Names stay behind, and proteins with missing names keep their rows apart."""
+    levels = [("1", "BL", 9, "CSF", "p", None, 1.0), ("1", "BL", 9, "CSF", None, "p", 2.0), (None, "BL", None, None, None, None, 3.0)]
+    schema = "patno string, event_id string, projectid long, tissue string, uniprot string, assay string"
+    proteins = spark.createDataFrame([(*row[2:6], at) for at, row in enumerate(levels)], schema.split("string, ", 2)[2] + ", protein long")
+    sent = numbered_levels(spark.createDataFrame(levels + levels[:1], schema + ", npx double"), proteins)
+    assert sent.columns == ["patno", "event_id", "protein", "npx"]
+    assert rows(sent) == sort_rows([("1", "BL", 0, 1.0), ("1", "BL", 0, 1.0), ("1", "BL", 1, 2.0), (None, "BL", 2, 3.0)])
+
+
 def test_matched_controls(spark, tmp_path):
     save(spark, tmp_path, "participants", [
         ("a", 1, 0, 60.5), ("b", 1, 0, 60.1), ("c", 1, 1, 60.0), ("d", 1, None, 50.0), ("e", 1, 0, math.nan), ("f", 1, 0, 60.9),
